@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from adledger.operators import reports
+from adledger.operators import quality, reports, sketches, trends
 from adledger.sources.landing import read_facts, read_insight_responses, read_roster_pages
 
 
@@ -99,3 +99,80 @@ def conversion_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def weekly_campaign_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.weekly_campaign_totals(history(spark, data_dir))
+
+
+# History audits
+
+
+def duplicate_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.duplicate_key_audit(history(spark, data_dir))
+
+
+def data_quality_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.data_quality_profile(history(spark, data_dir))
+
+
+def missing_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.missing_days(history(spark, data_dir))
+
+
+def renamed_campaigns(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.renamed_campaigns(history(spark, data_dir))
+
+
+def shared_campaign_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.shared_campaign_names(history(spark, data_dir))
+
+
+def hierarchy_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.hierarchy_conflicts(history(spark, data_dir))
+
+
+def ad_dimension_latest(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.ad_dimension_latest(history(spark, data_dir))
+
+
+# Time series
+
+
+def month_to_date_spend(spark: SparkSession, data_dir: str) -> DataFrame:
+    return trends.month_to_date_spend(history(spark, data_dir))
+
+
+def spend_day_over_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    return trends.spend_day_over_day(history(spark, data_dir))
+
+
+def rolling_7day_ctr(spark: SparkSession, data_dir: str) -> DataFrame:
+    return trends.rolling_7day_ctr(history(spark, data_dir))
+
+
+def spend_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    return trends.spend_forecast(history(spark, data_dir))
+
+
+def spend_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+    return trends.spend_anomalies(history(spark, data_dir))
+
+
+def advertiser_share_of_spend(spark: SparkSession, data_dir: str) -> DataFrame:
+    return trends.advertiser_share_of_spend(history(spark, data_dir))
+
+
+def top_ads_by_cost(spark: SparkSession, data_dir: str) -> DataFrame:
+    return trends.top_ads_by_cost(history(spark, data_dir))
+
+
+# Approximate aggregates
+
+
+def approx_distinct_ads(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sketches.approx_distinct_ads(history(spark, data_dir))
+
+
+def approx_cpc_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sketches.approx_cpc_quantiles(history(spark, data_dir))
+
+
+def heavy_advertisers(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sketches.heavy_advertisers(history(spark, data_dir))
