@@ -47,7 +47,7 @@ def double_from_text(c: str | Column) -> Column:
 def parse_iso_date(c: str | Column) -> Column:
     """``yyyy-MM-dd`` text to a date; malformed or impossible dates give NULL."""
     c = _col(c)
-    return F.when(c.rlike(ISO_DATE_TEXT), F.try_to_date(c, F.lit("yyyy-MM-dd")))
+    return F.when(c.rlike(ISO_DATE_TEXT), F.try_to_date(c, "yyyy-MM-dd"))
 
 
 def lenient_numeric(c: str | Column) -> Column:

@@ -227,3 +227,104 @@ def sync_counts(responses: DataFrame) -> DataFrame:
         F.count_if(ok).alias("usable_responses"),
         F.coalesce(F.sum(F.when(ok, F.col("record_count"))), F.lit(0)).cast("bigint").alias("records"),
     )
+
+
+# DuckDB reference queries of the same results, decoding bodies with DuckDB's
+# own JSON functions, over a view named ``insight_responses``.
+
+_NUMERIC_SQL = r"'^[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?$'"
+
+RESPONSES_CTE_SQL = """
+WITH r AS (
+  SELECT DISTINCT request_id, run_id, fetched_at, date_from, date_to, body FROM insight_responses
+), d AS (
+  SELECT *, CASE WHEN body IS NOT NULL AND json_valid(body) THEN body END AS doc FROM r
+), s AS (
+  SELECT *, json_extract(doc, '$.data.campaignGroupInsight.records.edges') AS edges FROM d
+), st AS (
+  SELECT *,
+    CASE WHEN doc IS NULL THEN 'failed'
+         WHEN edges IS NULL OR json_type(edges) <> 'ARRAY' THEN 'invalid'
+         WHEN json_array_length(edges) = 0 THEN 'empty'
+         ELSE 'ok' END AS status
+  FROM s
+)"""
+
+RESPONSE_STATUS_SQL = RESPONSES_CTE_SQL + """
+SELECT request_id, run_id, fetched_at, status,
+  CAST(CASE WHEN status IN ('ok', 'empty') THEN json_array_length(edges) END AS INTEGER) AS record_count,
+  CASE WHEN status <> 'failed' THEN COALESCE(json_type(json_extract(doc, '$.errors')), 'NULL') <> 'NULL' END AS has_errors
+FROM st
+"""
+
+
+def _metric_sql(m: str) -> str:
+    return f"e->>'$.node.metrics.{m}'"
+
+
+_BAD_METRIC_SQL = " OR ".join(
+    f"({_metric_sql(m)} IS NOT NULL AND NOT regexp_full_match({_metric_sql(m)}, {_NUMERIC_SQL}))"
+    for m in METRICS
+)
+
+_COUNT_COLUMNS_SQL = ",\n    ".join(
+    f"CAST(ROUND(CAST({_metric_sql(m)} AS DECIMAL(38, 9))) AS BIGINT) AS {m}" for m in COUNT_METRICS
+)
+_DOUBLE_COLUMNS_SQL = ",\n    ".join(f"CAST({_metric_sql(m)} AS DOUBLE) AS {m}" for m in DOUBLE_METRICS)
+
+RECORDS_CTE_SQL = RESPONSES_CTE_SQL + f"""
+, x AS (
+  SELECT request_id, run_id, fetched_at, date_from, date_to,
+    unnest(json_extract(edges, '$[*]')) AS e,
+    CAST(generate_subscripts(json_extract(edges, '$[*]'), 1) - 1 AS INTEGER) AS position
+  FROM st WHERE status = 'ok'
+), y AS (
+  SELECT *, e->>'$.node.attributes.date' AS date_text FROM x
+), rec AS (
+  SELECT request_id, run_id, fetched_at, date_from, date_to, position,
+    CASE
+      WHEN e->>'$.node.attributes.ad.id' IS NULL THEN 'null_ad_id'
+      WHEN date_text IS NULL OR NOT regexp_full_match(date_text, '^[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}$')
+           OR try_strptime(date_text, '%Y-%m-%d') IS NULL THEN 'bad_date'
+      WHEN COALESCE(json_type(e, '$.node.attributes.ad.campaign'), 'NULL') = 'NULL'
+           OR COALESCE(json_type(e, '$.node.attributes.ad.campaign.campaignGroup'), 'NULL') = 'NULL' THEN 'null_campaign'
+      WHEN COALESCE(json_type(e, '$.node.metrics'), 'NULL') = 'NULL' THEN 'null_metrics'
+      WHEN {_BAD_METRIC_SQL} THEN 'bad_metric'
+    END AS reason,
+    e->>'$.node.attributes.ad.id' AS ad_id,
+    e->>'$.node.attributes.ad.name' AS ad_name,
+    CAST(try_strptime(date_text, '%Y-%m-%d') AS DATE) AS date,
+    e->>'$.node.attributes.ad.campaign.id' AS campaign_id,
+    e->>'$.node.attributes.ad.campaign.name' AS campaign_name,
+    e->>'$.node.attributes.ad.campaign.campaignGroup.id' AS campaign_group_id,
+    e->>'$.node.attributes.ad.campaign.campaignGroup.name' AS campaign_group_name,
+    e->>'$.node.attributes.ad.campaign.goalType' AS goalType,
+    {_COUNT_COLUMNS_SQL},
+    {_DOUBLE_COLUMNS_SQL},
+    e->>'$.node.attributes.ad.campaign.campaignGroup.advertiser.id' AS advertiser_id,
+    e->>'$.node.attributes.ad.campaign.campaignGroup.advertiser.name' AS advertiser_name,
+    e->>'$.node.attributes.ad.campaign.campaignGoal.goalsConnection.edges[0].node.goalType' AS first_goal_type
+  FROM y
+)"""
+
+RECORD_REJECTS_SQL = RECORDS_CTE_SQL + """
+SELECT request_id, run_id, position, reason FROM rec WHERE reason IS NOT NULL
+"""
+
+FLATTEN_RECORDS_SQL = RECORDS_CTE_SQL + f"""
+SELECT request_id, run_id, fetched_at, position, {", ".join(FACT_DATA_COLUMNS)}
+FROM rec WHERE reason IS NULL
+"""
+
+WINDOW_VIOLATIONS_SQL = RECORDS_CTE_SQL + """
+SELECT request_id, position, run_id, ad_id, date, date_from, date_to
+FROM rec WHERE reason IS NULL AND NOT (date BETWEEN date_from AND date_to)
+"""
+
+FIRST_GOAL_SQL = RECORDS_CTE_SQL + """
+SELECT request_id, position, campaign_id, goalType, first_goal_type FROM rec WHERE reason IS NULL
+"""
+
+ADVERTISER_COLUMNS_SQL = RECORDS_CTE_SQL + """
+SELECT request_id, position, ad_id, date, advertiser_id, advertiser_name FROM rec WHERE reason IS NULL
+"""

@@ -11,8 +11,9 @@ into the input folder, and return what they wrote, read back.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from adledger.operators import quality, reports, sketches, trends
+from adledger.operators import quality, reports, responses as resp, restatements, roster as rost, sketches, trends
 from adledger.sources.landing import read_facts, read_insight_responses, read_roster_pages
 
 
@@ -36,6 +37,11 @@ def roster(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_roster_pages(spark, table_path(data_dir, "roster_pages"))
 
 
+def latest_run(spark: SparkSession, data_dir: str) -> int:
+    """The newest run with landed insight rows: the run a scheduled sync would stage."""
+    return responses(spark, data_dir).agg(F.max("run_id")).first()[0]
+
+
 # Reports
 
 
@@ -176,3 +182,71 @@ def approx_cpc_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def heavy_advertisers(spark: SparkSession, data_dir: str) -> DataFrame:
     return sketches.heavy_advertisers(history(spark, data_dir))
+
+
+# Landed responses
+
+
+def response_status(spark: SparkSession, data_dir: str) -> DataFrame:
+    return resp.response_status(responses(spark, data_dir))
+
+
+def record_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    return resp.record_rejects(responses(spark, data_dir))
+
+
+def flatten_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    return resp.flatten_records(responses(spark, data_dir))
+
+
+def window_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+    return resp.window_violations(responses(spark, data_dir))
+
+
+def first_goal(spark: SparkSession, data_dir: str) -> DataFrame:
+    return resp.first_goal(responses(spark, data_dir))
+
+
+def advertiser_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    return resp.advertiser_columns(responses(spark, data_dir))
+
+
+def latest_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
+    return restatements.latest_restatement(responses(spark, data_dir))
+
+
+def landing_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
+    return restatements.landing_freshness(responses(spark, data_dir))
+
+
+def run_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return restatements.run_report(responses(spark, data_dir))
+
+
+# Roster
+
+
+def advertiser_roster(spark: SparkSession, data_dir: str) -> DataFrame:
+    return rost.advertiser_roster(roster(spark, data_dir))
+
+
+def roster_limit(spark: SparkSession, data_dir: str) -> DataFrame:
+    return rost.roster_limit(roster(spark, data_dir))
+
+
+def advertiser_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
+    return rost.advertiser_dimension(roster(spark, data_dir))
+
+
+def roster_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return rost.roster_changes(roster(spark, data_dir))
+
+
+def roster_coverage_gap(spark: SparkSession, data_dir: str) -> DataFrame:
+    return rost.roster_coverage_gap(roster(spark, data_dir), responses(spark, data_dir))
+
+
+def advertiser_filter(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The newest run's stage candidates, kept for advertisers that run's roster listed."""
+    run = latest_run(spark, data_dir)
+    return rost.advertiser_filter(responses(spark, data_dir), roster(spark, data_dir), run)
