@@ -12,8 +12,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from adledger.operators import quality, reports, responses as resp, restatements, roster as rost, sketches, trends
+from adledger.operators import merge, quality, reports, responses as resp, restatements, roster as rost, sketches, trends
+from adledger.plans import sync
+from adledger.schema import DEFAULT_SOURCE
+from adledger.session import new_work_dir
+from adledger.sources import tables
 from adledger.sources.landing import read_facts, read_insight_responses, read_roster_pages
 
 
@@ -37,9 +42,21 @@ def roster(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_roster_pages(spark, table_path(data_dir, "roster_pages"))
 
 
-def latest_run(spark: SparkSession, data_dir: str) -> int:
-    """The newest run with landed insight rows: the run a scheduled sync would stage."""
-    return responses(spark, data_dir).agg(F.max("run_id")).first()[0]
+def next_run(spark: SparkSession, data_dir: str) -> int:
+    """The first landed run after the stored tables: the next run a scheduled sync stages."""
+    return responses(spark, data_dir).agg(F.min("run_id")).first()[0]
+
+
+def run_loaded_at(spark: SparkSession, data_dir: str, run_id: int):
+    """A run's load instant, taken as its greatest fetched_at so reruns are reproducible."""
+    return responses(spark, data_dir).where(F.col("run_id") == run_id).agg(F.max("fetched_at")).first()[0]
+
+
+def stored_history_copy(spark: SparkSession, data_dir: str, work_dir: str) -> str:
+    """Load the stored history into a date-partitioned table under ``work_dir``."""
+    path = f"{work_dir}/ad_history"
+    tables.create_history(history(spark, data_dir), path)
+    return path
 
 
 # Reports
@@ -247,6 +264,131 @@ def roster_coverage_gap(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def advertiser_filter(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The newest run's stage candidates, kept for advertisers that run's roster listed."""
-    run = latest_run(spark, data_dir)
+    """The next run's stage candidates, kept for advertisers that run's roster listed."""
+    run = next_run(spark, data_dir)
     return rost.advertiser_filter(responses(spark, data_dir), roster(spark, data_dir), run)
+
+
+# Staging, merging and syncing
+
+
+def sync_to_stage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stage the next landed run into a fresh staging table and return it."""
+    run = next_run(spark, data_dir)
+    work = new_work_dir(spark, "sync_to_stage")
+    staging_path = f"{work}/ad_staging"
+    result = sync.stage_run(
+        spark, responses(spark, data_dir), run, staging_path, run_loaded_at(spark, data_dir, run),
+        DEFAULT_SOURCE, f"{work}/quarantine", f"{work}/work",
+    )
+    if not result.records:
+        return spark.createDataFrame([], tables.FACT_SCHEMA)
+    return tables.read_table(spark, staging_path)
+
+
+def incremental_sync(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stage the next run and merge it into a copy of the stored history; return history."""
+    work = new_work_dir(spark, "incremental_sync")
+    history_path = stored_history_copy(spark, data_dir, work)
+    run = next_run(spark, data_dir)
+    sync.incremental_sync(
+        spark, responses(spark, data_dir), run, f"{work}/ad_staging", history_path,
+        run_loaded_at(spark, data_dir, run), DEFAULT_SOURCE, f"{work}/quarantine", f"{work}/run_log",
+        f"{work}/work",
+    )
+    return tables.read_table(spark, history_path)
+
+
+def http_sync_trigger(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One incremental sync of the next run, answered with its one-row summary."""
+    work = new_work_dir(spark, "http_sync_trigger")
+    history_path = stored_history_copy(spark, data_dir, work)
+    run = next_run(spark, data_dir)
+    return sync.http_sync_trigger(
+        spark, responses(spark, data_dir), run,
+        staging_path=f"{work}/ad_staging", history_path=history_path,
+        loaded_at=run_loaded_at(spark, data_dir, run), quarantine_path=f"{work}/quarantine",
+        run_log_path=f"{work}/run_log", work_dir=f"{work}/work",
+    )
+
+
+def upsert_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge the stored staging table into a copy of the stored history; return history."""
+    work = new_work_dir(spark, "upsert_history")
+    history_path = stored_history_copy(spark, data_dir, work)
+    sync.upsert_history(spark, staging(spark, data_dir), history_path, f"{work}/work")
+    return tables.read_table(spark, history_path)
+
+
+def history_bootstrap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Create a new history table as a full copy of the stored staging table."""
+    work = new_work_dir(spark, "history_bootstrap")
+    path = f"{work}/ad_history"
+    sync.history_bootstrap(staging(spark, data_dir), path)
+    return tables.read_table(spark, path)
+
+
+def replay_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Apply every landed run, in run order, to a copy of the stored history; return history."""
+    work = new_work_dir(spark, "replay_runs")
+    history_path = stored_history_copy(spark, data_dir, work)
+    sync.replay_runs(spark, responses(spark, data_dir), history_path, f"{work}/work")
+    return tables.read_table(spark, history_path)
+
+
+def cli_sync_and_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The command-line run: sync the next run, then describe history and report on staging.
+
+    Returns one row: the sync outcome, the history table's description, and
+    the coverage of the new staging table.
+    """
+    work = new_work_dir(spark, "cli_sync_and_report")
+    history_path = stored_history_copy(spark, data_dir, work)
+    staging_path = f"{work}/ad_staging"
+    run = next_run(spark, data_dir)
+    outcome = sync.incremental_sync(
+        spark, responses(spark, data_dir), run, staging_path, history_path,
+        run_loaded_at(spark, data_dir, run), DEFAULT_SOURCE, f"{work}/quarantine", f"{work}/run_log",
+        f"{work}/work", raise_errors=False,
+    )
+    summary = sync.outcome_frame(spark, outcome).drop("message", "execution_seconds")
+    info = tables.table_info(spark, history_path).drop("table_name", "created")
+    coverage = reports.coverage_profile(tables.read_table(spark, staging_path))
+    return _side_by_side(summary, info, coverage)
+
+
+def _side_by_side(*frames: DataFrame) -> DataFrame:
+    """Concatenate one-row frames column-wise (each is collected as one small row)."""
+    row: dict = {}
+    fields = []
+    for f in frames:
+        first = f.first()
+        for field in f.schema.fields:
+            fields.append(field)
+            row[field.name] = first[field.name] if first is not None else None
+    return f.sparkSession.createDataFrame([tuple(row[x.name] for x in fields)], T.StructType(fields))
+
+
+def upsert_matched(spark: SparkSession, data_dir: str) -> DataFrame:
+    return merge.upsert_matched(staging(spark, data_dir), history(spark, data_dir))
+
+
+def upsert_inserted(spark: SparkSession, data_dir: str) -> DataFrame:
+    return merge.upsert_inserted(staging(spark, data_dir), history(spark, data_dir))
+
+
+def unrefreshed_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    return merge.unrefreshed_rows(staging(spark, data_dir), history(spark, data_dir))
+
+
+def restatement_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    return merge.restatement_audit(staging(spark, data_dir), history(spark, data_dir))
+
+
+def restatement_by_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+    return merge.restatement_by_lag(staging(spark, data_dir), history(spark, data_dir))
+
+
+def table_info(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Describe the stored history table."""
+    return tables.table_info(spark, table_path(data_dir, "ad_history"))
