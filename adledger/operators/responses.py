@@ -125,17 +125,15 @@ def _typed_columns(node: Column) -> list[Column]:
 RESPONSE_IDENTITY = ["request_id", "run_id", "fetched_at", "date_from", "date_to"]
 
 
-def records(responses: DataFrame) -> DataFrame:
-    """Every record of every ok response, once per (request_id, position).
+def typed_records(ok_responses: DataFrame) -> DataFrame:
+    """Explode decoded ok responses into typed records with their reject reason.
 
     Columns: the response identity, ``position``, ``reason`` (NULL for a valid
     record), the 19 typed fact columns, the owning advertiser, the first
     campaign goal, and ``in_window`` (date within the request's window).
-    Decoding, exploding and typing run without a shuffle; the only exchange is
-    the removal of copies of a landed file, after rows are already typed.
+    Runs row by row, without a shuffle.
     """
-    ok = decode_responses(responses).where(F.col("status") == "ok")
-    exploded = ok.select(*RESPONSE_IDENTITY, F.posexplode(_EDGES).alias("position", "edge"))
+    exploded = ok_responses.select(*RESPONSE_IDENTITY, F.posexplode(_EDGES).alias("position", "edge"))
     node = F.col("edge.node")
     typed = exploded.select(
         *RESPONSE_IDENTITY,
@@ -144,9 +142,20 @@ def records(responses: DataFrame) -> DataFrame:
         *_typed_columns(node),
     )
     in_window = F.col("date").between(F.col("date_from"), F.col("date_to"))
-    return typed.withColumn("in_window", F.coalesce(in_window, F.lit(False))).dropDuplicates(
-        ["request_id", "position"]
-    )
+    return typed.withColumn("in_window", F.coalesce(in_window, F.lit(False)))
+
+
+def ok_responses(responses: DataFrame) -> DataFrame:
+    return decode_responses(responses).where(F.col("status") == "ok")
+
+
+def records(responses: DataFrame) -> DataFrame:
+    """Every record of every ok response, once per (request_id, position).
+
+    Decoding, exploding and typing run without a shuffle; the only exchange is
+    the removal of copies of a landed file, after rows are already typed.
+    """
+    return typed_records(ok_responses(responses)).dropDuplicates(["request_id", "position"])
 
 
 def record_rejects(responses: DataFrame) -> DataFrame:

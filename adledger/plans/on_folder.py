@@ -19,6 +19,7 @@ from adledger.plans import sync
 from adledger.schema import DEFAULT_SOURCE
 from adledger.session import new_work_dir
 from adledger.sources import tables
+from adledger.streaming import streams
 from adledger.sources.landing import read_facts, read_insight_responses, read_roster_pages
 
 
@@ -392,3 +393,51 @@ def restatement_by_lag(spark: SparkSession, data_dir: str) -> DataFrame:
 def table_info(spark: SparkSession, data_dir: str) -> DataFrame:
     """Describe the stored history table."""
     return tables.table_info(spark, table_path(data_dir, "ad_history"))
+
+
+# Streaming
+
+
+def _landing_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    return streams.landing_stream(spark, data_dir, file_glob="insight_responses.parquet")
+
+
+def sync_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the landing folder into a copy of the stored history; return history."""
+    work = new_work_dir(spark, "sync_stream")
+    history_path = stored_history_copy(spark, data_dir, work)
+    streams.sync_stream(
+        spark, _landing_stream(spark, data_dir), history_path, f"{work}/checkpoint", f"{work}/work",
+        f"{work}/quarantine",
+    )
+    return tables.read_table(spark, history_path)
+
+
+def stream_records_sink(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the landing folder into an append-only fact folder; return its content."""
+    work = new_work_dir(spark, "stream_records_sink")
+    sink = f"{work}/facts"
+    streams.records_sink_stream(
+        spark, _landing_stream(spark, data_dir), sink, f"{work}/checkpoint", f"{work}/quarantine"
+    )
+    if not tables.table_exists(spark, sink):
+        return spark.createDataFrame([], streams.RECORD_SINK_SCHEMA)
+    return streams.read_record_sink(spark, sink)
+
+
+def stream_response_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hourly response counts by status, computed by a stream over the landing folder."""
+    work = new_work_dir(spark, "stream_response_counts")
+    out = f"{work}/counts"
+    streams.response_counts_stream(spark, _landing_stream(spark, data_dir), out, f"{work}/checkpoint")
+    return spark.read.parquet(out)
+
+
+def stream_restated_daily_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily totals over the newest version of each ad-day, maintained by a stream."""
+    work = new_work_dir(spark, "stream_restated_daily_totals")
+    totals = f"{work}/totals"
+    streams.restated_daily_totals_stream(
+        spark, _landing_stream(spark, data_dir), f"{work}/latest", totals, f"{work}/checkpoint", f"{work}/work"
+    )
+    return streams.read_totals(spark, totals)

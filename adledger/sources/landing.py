@@ -47,6 +47,8 @@ def spread(df: DataFrame) -> DataFrame:
     alone; only a scan with fewer splits than cores is round-robin
     repartitioned, which costs one shuffle of a small input.
     """
+    if df.isStreaming:
+        return df
     cores = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < cores:
         return df.repartition(cores)
