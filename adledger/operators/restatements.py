@@ -11,7 +11,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from adledger.operators.responses import decode_responses, records, stage_candidates, valid_records
+from adledger.operators.responses import (
+    RECORDS_CTE_SQL,
+    decode_responses,
+    records,
+    stage_candidates,
+    valid_records,
+)
 from adledger.operators.roster import response_advertisers
 from adledger.schema import FACT_DATA_COLUMNS
 
@@ -101,3 +107,18 @@ def run_report(responses: DataFrame) -> DataFrame:
         "last_fetched_at",
         F.when(F.coalesce("records", F.lit(0)) > 0, "success").otherwise("no_data").alias("status"),
     )
+
+
+# DuckDB reference query, on the DuckDB decoding of the landed responses.
+
+CANDIDATES_CTE_SQL = RECORDS_CTE_SQL + """
+, cand AS (SELECT * FROM rec WHERE reason IS NULL AND date BETWEEN date_from AND date_to)
+, ranked AS (
+  SELECT *, ROW_NUMBER() OVER (PARTITION BY ad_id, date ORDER BY fetched_at DESC, request_id DESC, position DESC) AS rn,
+    COUNT(*) OVER (PARTITION BY ad_id, date) AS versions
+  FROM cand
+), winner AS (SELECT * FROM ranked WHERE rn = 1)"""
+
+LATEST_RESTATEMENT_SQL = CANDIDATES_CTE_SQL + f"""
+SELECT {", ".join(FACT_DATA_COLUMNS)}, advertiser_id, run_id, request_id, fetched_at, versions FROM winner
+"""

@@ -49,17 +49,27 @@ def create_history(df: DataFrame, path: str) -> None:
     """Create the history table, partitioned by date; fails if it already exists."""
     if table_exists(df.sparkSession, path):
         raise TableExists(path)
-    df.write.mode("errorifexists").partitionBy("date").parquet(path)
+    by_date(df).write.mode("errorifexists").partitionBy("date").parquet(path)
+
+
+def by_date(df: DataFrame) -> DataFrame:
+    """Cluster rows by date for a date-partitioned write.
+
+    The rebalance hint hash-partitions by date, then adaptive execution
+    splits a date larger than the advisory partition size over several
+    tasks and merges small ones: few files per date, and no single task
+    holding a whole hot date.
+    """
+    return df.hint("rebalance", "date")
 
 
 def overwrite_dates(df: DataFrame, path: str) -> None:
     """Replace exactly the date partitions present in ``df``; other dates stay.
 
-    Rows are sorted by date within each task so every task writes one file
-    per date it holds; the dynamic overwrite swaps only those partitions.
+    The dynamic overwrite swaps only those partitions.
     """
     (
-        df.sortWithinPartitions("date")
+        by_date(df)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("date")
@@ -123,7 +133,8 @@ def table_info(spark: SparkSession, table: str) -> DataFrame:
         raise
     created = F.lit(None).cast("timestamp")
     if is_catalog:
-        rows = spark.sql(f"DESCRIBE TABLE EXTENDED {table}").where(F.col("col_name") == "Created Time")
+        described = spark.sql("DESCRIBE TABLE EXTENDED IDENTIFIER(:t)", args={"t": table})
+        rows = described.where(F.col("col_name") == "Created Time")
         first = rows.first()
         if first is not None:
             created = F.to_timestamp(F.lit(first["data_type"]), "EEE MMM dd HH:mm:ss zzz yyyy")

@@ -18,8 +18,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from adledger.operators.responses import decode_responses, ok_responses, records, typed_records
-from adledger.operators.restatements import newest_per_key
+from adledger.operators.responses import (
+    RESPONSES_CTE_SQL,
+    decode_responses,
+    ok_responses,
+    records,
+    typed_records,
+)
+from adledger.operators.restatements import CANDIDATES_CTE_SQL, newest_per_key
 from adledger.plans.sync import merge_newest
 from adledger.schema import (
     DEFAULT_SOURCE,
@@ -235,3 +241,52 @@ def daily_totals(latest: DataFrame) -> DataFrame:
 
 def read_totals(spark: SparkSession, totals_path: str) -> DataFrame:
     return spark.read.parquet(totals_path).select(*TOTALS_COLUMNS)
+
+
+# DuckDB reference queries of each stream's final result, decoding the landed
+# responses with DuckDB's own JSON functions.
+
+
+def _sync_stream_sql(source: str = DEFAULT_SOURCE) -> str:
+    def pick(c: str) -> str:
+        if c == "_loaded_at":
+            new = "w.fetched_at"
+        elif c == "_source":
+            new = f"'{source}'"
+        else:
+            new = f"w.{c}"
+        return f"CASE WHEN w.ad_id IS NOT NULL AND h._loaded_at <= w.fetched_at THEN {new} ELSE h.{c} END AS {c}"
+
+    cols = ",\n  ".join(f"h.{c}" if c in ("ad_id", "date") else pick(c) for c in FACT_COLUMNS)
+    inserted = ", ".join(
+        "fetched_at AS _loaded_at" if c == "_loaded_at" else f"'{source}' AS _source" if c == "_source" else c
+        for c in FACT_COLUMNS
+    )
+    return CANDIDATES_CTE_SQL + f"""
+SELECT {cols}
+FROM ad_history h LEFT JOIN winner w ON h.ad_id = w.ad_id AND h.date = w.date
+UNION ALL
+SELECT {inserted} FROM winner w
+WHERE NOT EXISTS (SELECT 1 FROM ad_history h WHERE h.ad_id = w.ad_id AND h.date = w.date)
+"""
+
+
+SYNC_STREAM_SQL = _sync_stream_sql()
+
+STREAM_RESTATED_DAILY_TOTALS_SQL = CANDIDATES_CTE_SQL + """
+SELECT date, COUNT(*) AS ads, CAST(SUM(impressions) AS BIGINT) AS impressions, CAST(SUM(clicks) AS BIGINT) AS clicks,
+  CAST(SUM(clickConversions) AS BIGINT) AS conversions, CAST(SUM(cost) AS DOUBLE) AS cost_cents
+FROM winner GROUP BY date
+"""
+
+STREAM_RECORDS_SINK_SQL = CANDIDATES_CTE_SQL + f"""
+SELECT request_id, position, run_id, {", ".join(FACT_DATA_COLUMNS)}, fetched_at AS _loaded_at,
+  '{DEFAULT_SOURCE}' AS _source, advertiser_id
+FROM cand
+"""
+
+STREAM_RESPONSE_COUNTS_SQL = RESPONSES_CTE_SQL + """
+SELECT CAST(date_trunc('hour', fetched_at) AS TIMESTAMP) AS window_start, status, COUNT(*) AS responses,
+  CAST(COALESCE(SUM(CASE WHEN status IN ('ok', 'empty') THEN json_array_length(edges) END), 0) AS BIGINT) AS records
+FROM st GROUP BY 1, 2
+"""
