@@ -441,3 +441,46 @@ def stream_restated_daily_totals(spark: SparkSession, data_dir: str) -> DataFram
         spark, _landing_stream(spark, data_dir), f"{work}/latest", totals, f"{work}/checkpoint", f"{work}/work"
     )
     return streams.read_totals(spark, totals)
+
+
+# Table access and response counts
+
+
+def response_record_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Records per distinct landed response (NULL unless ok or empty)."""
+    return resp.response_record_counts(responses(spark, data_dir))
+
+
+def sync_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Advertisers asked for, usable responses and their records, over all landed responses."""
+    return resp.sync_counts(responses(spark, data_dir))
+
+
+SUMMARY_BY_NAME_SQL = """
+SELECT date, campaign_group_name, campaign_name, COUNT(DISTINCT ad_id) AS num_ads,
+  SUM(impressions) AS total_impressions, SUM(clicks) AS total_clicks,
+  SUM(CAST(cost AS DOUBLE)) AS total_cost_cents, SUM(CAST(cost AS DOUBLE)) / 100 AS total_cost_dollars,
+  try_divide(CAST(SUM(clicks) AS DOUBLE), CAST(SUM(impressions) AS DOUBLE)) AS ctr,
+  try_divide(SUM(CAST(cost AS DOUBLE)), CAST(SUM(clicks) AS DOUBLE)) / 100 AS cpc_dollars,
+  try_divide(SUM(CAST(cost AS DOUBLE)), CAST(SUM(impressions) AS DOUBLE)) * 10 AS cpm_dollars
+FROM IDENTIFIER(:table)
+GROUP BY date, campaign_group_name, campaign_name
+ORDER BY date DESC NULLS LAST, total_cost_cents DESC NULLS LAST, campaign_group_name ASC NULLS LAST,
+  campaign_name ASC NULLS LAST
+LIMIT :top
+"""
+
+
+def table_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The flagship summary as SQL text over a named table, with the name and limit bound as parameters."""
+    name = f"staging_{new_work_dir(spark, 'q').rsplit('-', 1)[-1]}"
+    staging(spark, data_dir).createOrReplaceTempView(name)
+    return tables.table_query(spark, SUMMARY_BY_NAME_SQL, table=name, top=20)
+
+
+def table_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the stored staging table into a new catalog table (external, under the work folder)."""
+    work = new_work_dir(spark, "table_load")
+    name = f"ad_staging_{work.rsplit('-', 1)[-1]}"
+    tables.table_load(staging(spark, data_dir), name, mode="errorifexists", path=f"{work}/{name}")
+    return spark.table(name)
