@@ -2,9 +2,10 @@
 
 The merge is one shuffle: target and source rows are unioned and a window
 over the key decides each row's fate. Keys compare with plain equality, so a
-row with a NULL ad_id or date never matches; such rows skip the window and
-pass straight through (source rows are inserted, target rows kept), which
-also keeps NULL keys, however many, from piling into one task.
+row with a NULL ad_id or date never matches: it passes straight through
+(source rows are inserted, target rows kept). Such rows carry a salt (a hash
+of the row) in the window's partition key, so NULL keys, however many, are
+spread over tasks instead of piling into one; every keyed row has salt 0.
 
 Upsert rules: a target row whose key has exactly one source row takes all 21
 non-key columns from it, NULLs included; each target copy of a key is
@@ -31,24 +32,27 @@ OUTCOME = "_outcome"
 TARGET, SOURCE = 0, 1
 
 
-def _keyed(df: DataFrame) -> Column:
+def _keyed(df: DataFrame | None = None) -> Column:
     return F.col("ad_id").isNotNull() & F.col("date").isNotNull()
 
 
+KEYED = "_keyed"
+SALT = "_salt"
+# Spread of NULL-key rows over window partitions.
+NULL_KEY_SPREAD = 4096
+
+
 def _tagged(target: DataFrame, source: DataFrame, extra: list[str] | None = None) -> DataFrame:
     cols = FACT_COLUMNS + (extra or [])
     t = target.select(*cols).withColumn(SIDE, F.lit(TARGET))
     s = source.select(*cols).withColumn(SIDE, F.lit(SOURCE))
-    return t.unionByName(s)
+    both = t.unionByName(s).withColumn(KEYED, _keyed())
+    salt = F.when(F.col(KEYED), F.lit(0)).otherwise(F.pmod(F.xxhash64(*cols, SIDE), F.lit(NULL_KEY_SPREAD)))
+    return both.withColumn(SALT, salt)
 
 
-def _passthrough(both: DataFrame) -> DataFrame:
-    """Rows with a NULL key: never matched, so target rows stay and source rows are inserted."""
-    return both.where(~_keyed(both)).select(
-        *FACT_COLUMNS,
-        F.lit(False).alias(CONFLICT),
-        F.when(F.col(SIDE) == TARGET, "kept").otherwise("inserted").alias(OUTCOME),
-    )
+def _window() -> Window:
+    return Window.partitionBy(*KEY, SALT)
 
 
 def plan_upsert(target: DataFrame, source: DataFrame) -> DataFrame:
@@ -58,33 +62,33 @@ def plan_upsert(target: DataFrame, source: DataFrame) -> DataFrame:
     rows whose date the source touches need to be passed in; the result then
     replaces exactly those dates.
     """
-    both = _tagged(target, source)
-    keyed = both.where(_keyed(both))
-    w = Window.partitionBy(*KEY)
+    w = _window()
     is_source = F.col(SIDE) == SOURCE
     src_values = F.struct(*[F.col(c) for c in NON_KEY_COLUMNS])
-    scored = keyed.select(
+    scored = _tagged(target, source).select(
         *FACT_COLUMNS,
         SIDE,
+        KEYED,
         F.sum(F.col(SIDE)).over(w).alias("_n_src"),
         F.min(F.col(SIDE)).over(w).alias("_min_side"),
         F.first(F.when(is_source, src_values), ignorenulls=True).over(w).alias("_src"),
     )
-    has_target = F.col("_min_side") == TARGET
+    keyed = F.col(KEYED)
+    is_target = F.col(SIDE) == TARGET
+    has_target = keyed & (F.col("_min_side") == TARGET)
     n_src = F.col("_n_src")
     # Source rows survive only when no target row has their key.
-    kept = scored.where((F.col(SIDE) == TARGET) | ~has_target)
-    update = (F.col(SIDE) == TARGET) & (n_src == 1)
+    kept = scored.where(is_target | ~has_target)
+    update = keyed & is_target & (n_src == 1)
     out_cols = [
         F.col(c) if c in KEY else F.when(update, F.col(f"_src.{c}")).otherwise(F.col(c)).alias(c)
         for c in FACT_COLUMNS
     ]
-    merged = kept.select(
+    return kept.select(
         *out_cols,
-        ((F.col(SIDE) == TARGET) & (n_src >= 2)).alias(CONFLICT),
-        F.when(update, "updated").when(F.col(SIDE) == SOURCE, "inserted").otherwise("kept").alias(OUTCOME),
+        (keyed & is_target & (n_src >= 2)).alias(CONFLICT),
+        F.when(update, "updated").when(is_source, "inserted").otherwise("kept").alias(OUTCOME),
     )
-    return merged.unionByName(_passthrough(both))
 
 
 def plan_newest(target: DataFrame, source: DataFrame, order: list[str] | None = None) -> DataFrame:
@@ -97,45 +101,34 @@ def plan_newest(target: DataFrame, source: DataFrame, order: list[str] | None =
     """
     order = order or ["_loaded_at"]
     extra = [c for c in order if c not in FACT_COLUMNS]
-    both = _tagged(target, source, extra)
-    keyed = both.where(_keyed(both))
-    w = Window.partitionBy(*KEY)
+    w = _window()
     is_source = F.col(SIDE) == SOURCE
     value_cols = NON_KEY_COLUMNS + extra
-    scored = keyed.select(
+    scored = _tagged(target, source, extra).select(
         *FACT_COLUMNS,
         *extra,
         SIDE,
+        KEYED,
         F.min(F.col(SIDE)).over(w).alias("_min_side"),
         F.first(F.when(is_source, F.struct(*[F.col(c) for c in value_cols])), ignorenulls=True)
         .over(w)
         .alias("_src"),
     )
-    has_target = F.col("_min_side") == TARGET
-    kept = scored.where((F.col(SIDE) == TARGET) | ~has_target)
+    keyed = F.col(KEYED)
+    is_target = F.col(SIDE) == TARGET
+    has_target = keyed & (F.col("_min_side") == TARGET)
+    kept = scored.where(is_target | ~has_target)
     newer = F.struct(*[F.col(f"_src.{c}") for c in order]) >= F.struct(*[F.col(c) for c in order])
-    update = (F.col(SIDE) == TARGET) & F.col("_src").isNotNull() & newer
+    update = keyed & is_target & F.col("_src").isNotNull() & newer
     out_cols = [
         F.col(c) if c in KEY else F.when(update, F.col(f"_src.{c}")).otherwise(F.col(c)).alias(c)
         for c in FACT_COLUMNS + extra
     ]
-    merged = kept.select(
+    return kept.select(
         *out_cols,
         F.lit(False).alias(CONFLICT),
-        F.when(update, "updated").when(F.col(SIDE) == SOURCE, "inserted").otherwise("kept").alias(OUTCOME),
+        F.when(update, "updated").when(is_source, "inserted").otherwise("kept").alias(OUTCOME),
     )
-    passthrough = both.where(~_keyed(both)).select(
-        *FACT_COLUMNS,
-        *extra,
-        F.lit(False).alias(CONFLICT),
-        F.when(F.col(SIDE) == TARGET, "kept").otherwise("inserted").alias(OUTCOME),
-    )
-    return merged.unionByName(passthrough)
-
-
-def source_key_counts(source: DataFrame) -> DataFrame:
-    """Number of source rows per non-null key (partially aggregated before the shuffle)."""
-    return source.where(_keyed(source)).groupBy(*KEY).agg(F.count(F.lit(1)).alias("_n"))
 
 
 def upsert_matched(source: DataFrame, target: DataFrame) -> DataFrame:
