@@ -24,6 +24,7 @@ def spark():
         **{
             "spark.sql.shuffle.partitions": "8",
             "spark.default.parallelism": "4",
+            "spark.driver.memory": "8g",
             "spark.ui.showConsoleProgress": "false",
             "spark.sql.streaming.schemaInference": "false",
         },
