@@ -238,7 +238,10 @@ def landing_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    return restatements.run_report(responses(spark, data_dir))
+    """One row per landed run, appended to a run log table; returns the logged rows."""
+    log = f"{new_work_dir(spark, 'run_report')}/run_log"
+    tables.append_rows(restatements.run_report(responses(spark, data_dir)), log)
+    return spark.read.parquet(log)
 
 
 # Roster

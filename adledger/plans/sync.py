@@ -18,8 +18,9 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from adledger.operators.merge import CONFLICT, OUTCOME, plan_newest, plan_upsert
+from adledger.operators.merge import CONFLICT, OUTCOME, UPSERT_HISTORY_SQL, plan_newest, plan_upsert
 from adledger.operators.responses import records
+from adledger.operators.restatements import CANDIDATES_CTE_SQL
 from adledger.schema import DEFAULT_SOURCE, FACT_COLUMNS, FACT_DATA_COLUMNS, FACT_SCHEMA
 from adledger.session import new_work_dir
 from adledger.sources.tables import (
@@ -381,3 +382,28 @@ def replay_runs(
         mark(run, "published")
         applied.append(run)
     return ReplayResult(applied, None)
+
+
+# DuckDB reference queries for the jobs over a folder, which stage the first
+# landed run with its greatest fetched_at as load instant.
+
+_FIRST_RUN_SQL = "(SELECT MIN(run_id) FROM insight_responses)"
+_FIRST_RUN_STAMP_SQL = (
+    f"(SELECT MAX(fetched_at) FROM insight_responses WHERE run_id = {_FIRST_RUN_SQL})"
+)
+
+
+def _staged_cte_sql(source: str = DEFAULT_SOURCE) -> str:
+    cols = ", ".join(
+        f"CAST({_FIRST_RUN_STAMP_SQL} AS TIMESTAMPTZ) AS _loaded_at" if c == "_loaded_at"
+        else f"'{source}' AS _source" if c == "_source"
+        else c
+        for c in FACT_COLUMNS
+    )
+    return CANDIDATES_CTE_SQL + f"""
+, staged AS (SELECT {cols} FROM cand WHERE run_id = {_FIRST_RUN_SQL})"""
+
+
+SYNC_TO_STAGE_SQL = _staged_cte_sql() + "\nSELECT * FROM staged\n"
+
+INCREMENTAL_SYNC_SQL = _staged_cte_sql() + UPSERT_HISTORY_SQL.replace("ad_staging", "staged")
