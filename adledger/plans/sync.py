@@ -27,6 +27,7 @@ from adledger.sources.tables import (
     append_rows,
     create_history,
     overwrite_dates,
+    read_dates,
     read_table,
     replace_table,
     table_exists,
@@ -117,10 +118,7 @@ def _touched(spark: SparkSession, source: DataFrame, history_path: str) -> DataF
     """
     dates = [r["date"] for r in source.select("date").distinct().collect()]
     known = [d for d in dates if d is not None]
-    cond = F.col("date").isin(known) if known else F.lit(False)
-    if len(known) < len(dates):
-        cond = cond | F.col("date").isNull()
-    return read_table(spark, history_path).where(cond)
+    return read_dates(spark, history_path, known, include_null=len(known) < len(dates))
 
 
 def merge_to_side(
@@ -189,7 +187,7 @@ def merge_newest(
             stored = spark.read.parquet(target_path).schema
             schema = T.StructType(FACT_SCHEMA.fields + [stored[c] for c in extra])
         dates = [r["date"] for r in source.select("date").distinct().collect()]
-        target = read_table(spark, target_path, schema).where(F.col("date").isin(dates))
+        target = read_dates(spark, target_path, [d for d in dates if d is not None], schema=schema)
     else:
         target = source.limit(0)
     result = merge_to_side(spark, plan_newest(target, source, order), side, "newest")
@@ -333,14 +331,17 @@ def replay_runs(
 ) -> ReplayResult:
     """Apply every landed run to history in ascending run_id order, one merge per run.
 
-    Each run is staged with its greatest fetched_at as load instant. The
-    progress log under ``work_dir`` records when a run's merge is written
-    and when it is published, so a restarted replay re-publishes a written
-    merge or resumes at the next run, and never merges a run twice. A run
-    whose merge would fail stops the replay with history as after the
+    All runs are decoded once, into a side table partitioned by run_id; each
+    run's merge then reads only its own partition. Each run is stamped with
+    its greatest fetched_at as load instant. The progress log under
+    ``work_dir`` records the decode, and for each run when its merge is
+    written and when it is published, so a restarted replay re-publishes a
+    written merge or resumes at the next run, and never merges a run twice.
+    A run whose merge would fail stops the replay with history as after the
     previous run.
     """
     progress_path = f"{work_dir}/progress"
+    parsed_path = f"{work_dir}/records"
     done: set[tuple[int, str]] = set()
     if table_exists(spark, progress_path):
         done = {(r["run_id"], r["step"]) for r in spark.read.schema(PROGRESS_SCHEMA).parquet(progress_path).collect()}
@@ -353,28 +354,30 @@ def replay_runs(
         r["run_id"]: r["at"]
         for r in responses.groupBy("run_id").agg(F.max("fetched_at").alias("at")).collect()
     }
-    runs = sorted(stamps)
+    if (0, "decoded") not in done:
+        records(responses).write.mode("overwrite").partitionBy("run_id").parquet(parsed_path)
+        mark(0, "decoded")
+    parsed = spark.read.parquet(parsed_path)
+    valid = F.col("reason").isNull() & F.col("in_window")
     applied: list[int] = []
-    for run in runs:
+    for run in sorted(stamps):
         if (run, "published") in done:
             applied.append(run)
             continue
-        run_dir = f"{work_dir}/runs/{run}"
-        side = f"{run_dir}/merged"
+        side = f"{work_dir}/runs/{run}/merged"
         if (run, "merged") not in done:
-            staged = stage_run(spark, responses, run, f"{run_dir}/staged", stamps[run], source, None, run_dir)
-            if staged.records == 0:
+            staged = stamp(parsed.where((F.col("run_id") == F.lit(run)) & valid), stamps[run], source)
+            if staged.isEmpty():
                 mark(run, "published")
                 applied.append(run)
                 continue
-            staging = read_table(spark, f"{run_dir}/staged")
             if not table_exists(spark, history_path):
-                history_bootstrap(staging, history_path)
+                history_bootstrap(staged, history_path)
                 mark(run, "published")
                 applied.append(run)
                 continue
             try:
-                merge_to_side(spark, plan_upsert(_touched(spark, staging, history_path), staging), side, f"replay_{run}")
+                merge_to_side(spark, plan_upsert(_touched(spark, staged, history_path), staged), side, f"replay_{run}")
             except MergeConflict as e:
                 return ReplayResult(applied, run, str(e))
             mark(run, "merged")

@@ -40,6 +40,33 @@ def read_table(spark: SparkSession, path: str, schema: T.StructType = FACT_SCHEM
     return conform(spark.read.schema(schema).parquet(path), schema)
 
 
+NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
+
+def read_dates(
+    spark: SparkSession, path: str, dates: list, include_null: bool = False, schema: T.StructType = FACT_SCHEMA
+) -> DataFrame:
+    """Only the given date partitions of a date-partitioned table.
+
+    The partition folders are named in one glob, so only the table's top
+    folder and those partitions are listed; reading the whole path would
+    list the files of every date before pruning. Dates without a folder are
+    simply absent.
+    """
+    names = [str(d) for d in dates] + ([NULL_PARTITION] if include_null else [])
+    empty = spark.createDataFrame([], schema)
+    if not names:
+        return conform(empty, schema)
+    pattern = f"{path.rstrip('/')}/date={{{','.join(names)}}}"
+    try:
+        df = spark.read.option("basePath", path).schema(schema).parquet(pattern)
+    except AnalysisException as e:
+        if _is_missing(e):
+            return conform(empty, schema)
+        raise
+    return conform(df, schema)
+
+
 def replace_table(df: DataFrame, path: str) -> None:
     """Wholly replace the table at ``path`` (the staging table)."""
     df.write.mode("overwrite").parquet(path)

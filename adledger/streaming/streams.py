@@ -34,7 +34,7 @@ from adledger.schema import (
     FACT_SCHEMA,
     INSIGHT_LANDING_SCHEMA,
 )
-from adledger.sources.tables import overwrite_dates, read_table
+from adledger.sources.tables import overwrite_dates, read_dates
 
 NEWEST = ["fetched_at", "request_id", "position"]
 RECORD_SINK_COLUMNS = ["request_id", "position", "run_id", *FACT_DATA_COLUMNS, "_loaded_at", "_source", "advertiser_id"]
@@ -222,7 +222,7 @@ def restated_daily_totals_stream(
         )
         merge_newest(spark, winners, latest_path, NEWEST, f"{batch_dir}/merge")
         dates = [r["date"] for r in winners.select("date").distinct().collect()]
-        latest = read_table(spark, latest_path).where(F.col("date").isin(dates))
+        latest = read_dates(spark, latest_path, [d for d in dates if d is not None])
         overwrite_dates(daily_totals(latest), totals_path)
 
     _run(landing, apply, checkpoint)

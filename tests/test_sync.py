@@ -111,3 +111,52 @@ def test_replay_resumes_without_applying_a_run_twice(spark, sf001, tmp_path):
     again = sync.replay_runs(spark, resp, path, work)
     assert again.applied == first.applied
     assert sorted_rows(tables.read_table(spark, path)) == done
+
+
+def brute_force_replay(data_dir: str):
+    """Replay in plain Python: each run's candidates (decoded by DuckDB) merged by the upsert rules."""
+    from adledger.operators.restatements import CANDIDATES_CTE_SQL
+    from tests.conftest import duck_for
+
+    con = duck_for(data_dir)
+    hist = [dict(zip(FACT_COLUMNS, r)) for r in con.sql(f"SELECT {', '.join(FACT_COLUMNS)} FROM ad_history").fetchall()]
+    cols = ", ".join(c for c in FACT_COLUMNS if c not in ("_loaded_at", "_source"))
+    cands = con.sql(
+        CANDIDATES_CTE_SQL + f"""
+        , stamps AS (SELECT run_id, MAX(fetched_at) AS at FROM insight_responses GROUP BY run_id)
+        SELECT cand.run_id, stamps.at, {cols} FROM cand JOIN stamps USING (run_id)"""
+    ).fetchall()
+    by_run: dict = {}
+    for row in cands:
+        run, at, *values = row
+        rec = dict(zip([c for c in FACT_COLUMNS if c not in ("_loaded_at", "_source")], values))
+        rec.update(_loaded_at=at, _source="ads_graphql_api")
+        by_run.setdefault(run, []).append(rec)
+    for run in sorted(by_run):
+        staged = by_run[run]
+        index: dict = {}
+        for s in staged:
+            if s["ad_id"] is not None and s["date"] is not None:
+                index.setdefault((s["ad_id"], s["date"]), []).append(s)
+        if any(len(index.get((h["ad_id"], h["date"]), [])) > 1 for h in hist):
+            return hist, run
+        keys = {(h["ad_id"], h["date"]) for h in hist if h["ad_id"] is not None and h["date"] is not None}
+        merged = []
+        for h in hist:
+            match = index.get((h["ad_id"], h["date"]))
+            merged.append({**match[0], "ad_id": h["ad_id"], "date": h["date"]} if match else h)
+        merged += [s for s in staged if s["ad_id"] is None or s["date"] is None or (s["ad_id"], s["date"]) not in keys]
+        hist = merged
+    return hist, None
+
+
+def test_replay_matches_brute_force(spark, sf0001, tmp_path):
+    from tests.conftest import _canon, assert_same_rows
+
+    expected, failed = brute_force_replay(sf0001)
+    path = str(tmp_path / "history")
+    tables.create_history(history(spark, sf0001), path)
+    result = sync.replay_runs(spark, responses(spark, sf0001), path, str(tmp_path / "work"))
+    assert result.failed_run_id == failed
+    got = [tuple(_canon(v) for v in r) for r in tables.read_table(spark, path).collect()]
+    assert_same_rows(got, [tuple(_canon(h[c]) for c in FACT_COLUMNS) for h in expected])
