@@ -86,8 +86,8 @@ def sum_or_zero(c: str | Column) -> Column:
 
 
 def format_count(c: str | Column) -> Column:
-    """Thousands separators, no decimals, ties to even."""
-    return F.format_number(_col(c).cast("double"), 0)
+    """Thousands separators, no decimals, ties to even; integers are formatted exactly."""
+    return F.format_number(_col(c), 0)
 
 
 def format_money(c: str | Column) -> Column:

@@ -250,3 +250,9 @@ def test_nest_then_flatten_is_identity(spark, sf0001, tmp_path):
     want = sorted((tuple(r) for r in hist.select(*cols).collect()), key=str)
     assert len(got) > 100
     assert got == want
+
+
+def test_formatted_totals_round_ties_to_even(spark):
+    rows = [fact("a1", D1, 1, cost=12.5, impressions=1234567, clickConversions=0)]
+    got = tuple(reports.formatted_batch_totals(facts(spark, rows)).first())
+    assert got == ("12", "0.12", "1,234,567", "1", "0")
