@@ -20,14 +20,18 @@ def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
     return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
-def read_insight_responses(spark: SparkSession, path: str) -> DataFrame:
-    """Landed insight responses: one row per request (copies of a file may repeat)."""
-    return spark.read.schema(INSIGHT_LANDING_SCHEMA).parquet(path)
+def read_insight_responses(spark: SparkSession, *paths: str) -> DataFrame:
+    """Landed insight responses: one row per request (copies of a file may repeat).
+
+    Several landing folders (one per run, say) are read as one multi-file
+    scan: the union of their responses, duplicates kept.
+    """
+    return spark.read.schema(INSIGHT_LANDING_SCHEMA).parquet(*paths)
 
 
-def read_roster_pages(spark: SparkSession, path: str) -> DataFrame:
+def read_roster_pages(spark: SparkSession, *paths: str) -> DataFrame:
     """Landed advertiser roster pages: one row per page of a run."""
-    return spark.read.schema(ROSTER_LANDING_SCHEMA).parquet(path)
+    return spark.read.schema(ROSTER_LANDING_SCHEMA).parquet(*paths)
 
 
 def read_facts(spark: SparkSession, path: str) -> DataFrame:
