@@ -94,14 +94,19 @@ def sync_stream(
     work_dir: str,
     quarantine_path: str | None = None,
     source: str = DEFAULT_SOURCE,
+    state_path: str | None = None,
 ) -> None:
     """Keep history current from the landing stream; the newest restatement of each ad-day wins.
 
-    Per micro-batch: decode, quarantine rejects, keep the newest valid
-    in-window version per (ad_id, date) (latest fetched_at, then request_id,
-    then position), stamp it with its fetched_at, and merge it into the
-    touched date partitions of history unless a stored row is newer.
+    Per micro-batch: decode, quarantine rejects, and keep the newest valid
+    in-window version per (ad_id, date): latest fetched_at, then request_id,
+    then position. Those versions are merged into the stream's state table
+    (newest version per key, with its fetched_at, request_id and position),
+    and only versions that win there are applied to history, stamped with
+    their fetched_at, unless a stored row is newer. The state table makes
+    ties between batches resolve by the full order, not by arrival.
     """
+    state_path = state_path or f"{work_dir}/latest"
 
     def apply(batch: DataFrame, epoch: int) -> None:
         batch_dir = f"{work_dir}/batch-{epoch}"
@@ -111,14 +116,34 @@ def sync_stream(
         cands = recs.where(F.col("reason").isNull() & F.col("in_window"))
         if cands.isEmpty():
             return
-        values = FACT_DATA_COLUMNS + ["advertiser_id", "advertiser_name", "fetched_at"]
-        winners = newest_per_key(cands, values).withColumn("_loaded_at", F.col("fetched_at"))
-        winners = winners.withColumn("_source", F.lit(source)).select(*FACT_COLUMNS)
-        merge_newest(spark, winners, history_path, ["_loaded_at"], f"{batch_dir}/merge")
+        winners = _stamped_winners(cands, source)
+        winners.write.mode("overwrite").parquet(f"{batch_dir}/winners")
+        winners = spark.read.parquet(f"{batch_dir}/winners")
+        merge_newest(spark, winners, state_path, NEWEST, f"{batch_dir}/state")
+        dates = [r["date"] for r in winners.select("date").distinct().collect()]
+        held = read_dates(spark, state_path, dates, schema=_state_schema(spark, state_path))
+        effective = winners.join(held.select("ad_id", "date", *NEWEST), ["ad_id", "date", *NEWEST], "left_semi")
+        merge_newest(spark, effective.select(*FACT_COLUMNS), history_path, ["_loaded_at"], f"{batch_dir}/merge")
 
     _run(landing, apply, checkpoint)
 
 
+def _stamped_winners(cands: DataFrame, source: str) -> DataFrame:
+    """The newest candidate per (ad_id, date), stamped with its fetched_at, with its order columns."""
+    values = FACT_DATA_COLUMNS + ["advertiser_id", "advertiser_name", *NEWEST]
+    return (
+        newest_per_key(cands, values)
+        .withColumn("_loaded_at", F.col("fetched_at"))
+        .withColumn("_source", F.lit(source))
+        .select(*FACT_COLUMNS, *NEWEST)
+    )
+
+
+def _state_schema(spark: SparkSession, state_path: str) -> T.StructType:
+    stored = spark.read.parquet(state_path).schema
+    return T.StructType(FACT_SCHEMA.fields + [stored[c] for c in NEWEST])
+
+
 def records_sink_stream(
     spark: SparkSession,
     landing: DataFrame,
@@ -213,13 +238,7 @@ def restated_daily_totals_stream(
         cands = recs.where(F.col("reason").isNull() & F.col("in_window"))
         if cands.isEmpty():
             return
-        values = FACT_DATA_COLUMNS + ["advertiser_id", "advertiser_name", *NEWEST]
-        winners = (
-            newest_per_key(cands, values)
-            .withColumn("_loaded_at", F.col("fetched_at"))
-            .withColumn("_source", F.lit(source))
-            .select(*FACT_COLUMNS, *NEWEST)
-        )
+        winners = _stamped_winners(cands, source)
         merge_newest(spark, winners, latest_path, NEWEST, f"{batch_dir}/merge")
         dates = [r["date"] for r in winners.select("date").distinct().collect()]
         latest = read_dates(spark, latest_path, [d for d in dates if d is not None])
