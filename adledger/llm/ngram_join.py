@@ -33,7 +33,7 @@ CELL_BITS = 20  # cells of the count table that gives the global order
 KEY_BITS = 52  # 20 bits of rank, 32 of fingerprint
 PARITY_BITS = 512
 FRAGMENTS = 8
-LIST_BLOCK = 4096  # longer candidate lists are dealt out in blocks of this size
+LIST_BLOCK = 4096  # long candidate lists are dealt out in blocks of this size
 
 
 def _shingles(chunk: Chunk, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -146,11 +146,11 @@ def _fragment_sets(docs: DataFrame, size: int, rank: Broadcast, pivots: np.ndarr
     return docs.mapInArrow(cut, "doc_id long, fragment int, keys array<long>")
 
 
-def _list_pairs(percent: int, closest: bool, limit: int | None):
+def _list_pairs(percent: int, closest: bool):
     """A function over rows sorted by list: pairs that sizes and bitmaps allow.
 
     ``closest``: for each row only the most similar earlier one, or the most similar later one if there
-    is none. Otherwise every pair of two components. Lists longer than ``limit`` are left to the blocks.
+    is none. Otherwise every pair of two components.
     """
 
     def scan(rows: pa.Table) -> pa.RecordBatch:
@@ -160,15 +160,12 @@ def _list_pairs(percent: int, closest: bool, limit: int | None):
         bits = np.frombuffer(b"".join(rows["bits"].to_pylist()), np.uint64).reshape(len(doc), -1)
         new = np.append(True, (token[1:] != token[:-1]) | (block[1:] != block[:-1]))
         which = np.cumsum(new) - 1
-        length = np.bincount(which)[which]
         at = np.arange(len(doc))
-        if limit:
-            at = at[length <= limit]
         end = np.append(np.flatnonzero(new)[1:], len(doc))[which]
         best = np.full((2, len(doc)), 1 << 30)
         partner = np.full((2, len(doc)), -1)
         found = []
-        for step in range(1, int(length[at].max(initial=0))):
+        for step in range(1, int(np.bincount(which).max(initial=0))):
             at = at[at + step < end[at]]
             a, b = at, at + step
             open_ = (group[a] != group[b]) & ((side[a] != side[b]) | (side[a] < 0))
@@ -208,7 +205,7 @@ def _list_pairs(percent: int, closest: bool, limit: int | None):
                 if sum(map(len, done)):
                     yield scan(pa.Table.from_batches(done))
                 held, key = [batch.slice(begin)], (token[-1], block[-1])
-            elif not limit or sum(map(len, held)) <= limit:  # a list past the limit is left out anyway
+            else:
                 held.append(batch)
         if held:
             yield scan(pa.Table.from_batches(held))
@@ -217,28 +214,26 @@ def _list_pairs(percent: int, closest: bool, limit: int | None):
 
 
 def _candidates(heads: DataFrame, percent: int, closest: bool) -> DataFrame:
-    """Pairs (a, na, b, nb) of documents on a common list. ``heads``: doc_id, n, bits, head, component."""
+    """Pairs (a, na, b, nb) of documents on a common list. ``heads``: doc_id, n, bits, head, common, component."""
     scan = "a long, na long, b long, nb long"
-    rows = heads.select("doc_id", "n", "component", "bits", F.explode("head").alias("token"))
-    plain = rows.withColumns({"block": F.lit(0), "side": F.lit(-1)})
+    own = ["doc_id", "n", "component", "bits"]
+    rows = heads.select(*own, F.explode("head").alias("token"), F.lit(0).alias("block"), F.lit(-1).alias("side"))
     found = (
-        plain.repartition("token").sortWithinPartitions("token", "doc_id")
-        .mapInArrow(_list_pairs(percent, closest, LIST_BLOCK), scan)
+        rows.repartition("token").sortWithinPartitions("token", "doc_id").mapInArrow(_list_pairs(percent, closest), scan)
     )
-    # Long lists: each row goes to one of k parts, and each pair of parts is a list of its own.
-    long = rows.groupBy("token").count().where(F.col("count") > LIST_BLOCK)
-    k = F.ceil(F.col("count") * 2 / LIST_BLOCK).cast("int")
-    part = F.pmod(F.xxhash64("doc_id"), k).cast("int")
+    # Lists that may be long: each row goes to one of k parts, and each pair of parts is a list of its own.
+    rows = heads.select(*own, F.explode("common").alias("token"))
+    parts = rows.groupBy("token").agg(F.ceil(F.count("*") * 2 / LIST_BLOCK).cast("int").alias("k"))
     dealt = (
-        rows.join(long, "token").withColumns({"k": k, "part": part})
+        rows.join(parts, "token").withColumn("part", F.pmod(F.xxhash64("doc_id"), "k").cast("int"))
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("k") - 1)))
         .withColumn("block", F.least("part", "other") * F.col("k") + F.greatest("part", "other"))
-        .withColumn("side", F.when(F.col("part") == F.col("other"), -1).when(F.col("part") < F.col("other"), 0).otherwise(1))
-        .select(*rows.columns, "block", "side")
+        .withColumn("side", F.when(F.col("part") == F.col("other"), -1).otherwise((F.col("part") > F.col("other")).cast("int")))
+        .select(*own, "token", "block", "side")
     )
     blocks = (
         dealt.repartition("token", "block").sortWithinPartitions("token", "block", "doc_id")
-        .mapInArrow(_list_pairs(percent, closest, None), scan)
+        .mapInArrow(_list_pairs(percent, closest), scan)
     )
     return found.union(blocks).distinct()
 
@@ -264,11 +259,11 @@ def similar_documents(docs: DataFrame, size: int = 4, percent: int = 85) -> Data
     """
     spark = docs.sparkSession
     docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    cells = _count_cells(docs, size)
-    order = np.argsort(cells, kind="stable")
+    counts = _count_cells(docs, size)
+    order = np.argsort(counts, kind="stable")
     rank = np.empty(len(order), np.uint64)
     rank[order] = np.arange(len(order), dtype=np.uint64)
-    mass = np.cumsum(cells[order])
+    mass = np.cumsum(counts[order])
     pivots = np.searchsorted(mass, mass[-1] * np.arange(1, FRAGMENTS) / FRAGMENTS)
     rank = spark.sparkContext.broadcast(rank)
 
@@ -276,7 +271,7 @@ def similar_documents(docs: DataFrame, size: int = 4, percent: int = 85) -> Data
     sets = signed.where("n > 0 and doc_id is not null")
     classes = sets.groupBy("n", "d1", "d2").agg(F.min("doc_id").alias("rep"))
 
-    bitmap = repeats.repeated_cells(
+    cells = repeats.repeated_cells(
         sets.select("head"), lambda batch: iter([mix(batch["head"].flatten().to_numpy().view(np.uint64))])
     )
 
@@ -284,11 +279,14 @@ def similar_documents(docs: DataFrame, size: int = 4, percent: int = 85) -> Data
         for batch in batches:
             head = batch["head"].flatten().to_numpy().view(np.uint64)
             row = np.repeat(np.arange(len(batch)), batch["head"].value_lengths().to_numpy())
-            keep = repeats.may_repeat(mix(head), bitmap.value)
-            yield batch.set_column(3, "head", _lists(head[keep], row[keep], len(batch)))
+            keep, often = repeats.may_repeat(mix(head), cells.value), repeats.may_be_frequent(mix(head), cells.value)
+            lists = [_lists(head[x], row[x], len(batch)) for x in (keep & ~often, keep & often)]
+            yield pa.RecordBatch.from_arrays([*batch.columns[:3], *lists], ["doc_id", "n", "bits", "head", "common"])
 
-    heads = sets.select("doc_id", "n", "bits", "head").mapInArrow(shared, "doc_id long, n long, bits binary, head array<long>")
-    heads = heads.where(F.size("head") > 0).join(classes.select(F.col("rep").alias("doc_id")), "doc_id", "left_semi")
+    heads = sets.select("doc_id", "n", "bits", "head").mapInArrow(
+        shared, "doc_id long, n long, bits binary, head array<long>, common array<long>"
+    )
+    heads = heads.where("size(head) + size(common) > 0").join(classes.select(F.col("rep").alias("doc_id")), "doc_id", "left_semi")
     heads = stored(heads, "heads")
 
     first = stored(_candidates(heads.withColumn("component", F.col("doc_id")), percent, closest=True), "pairs")

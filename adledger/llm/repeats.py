@@ -1,15 +1,18 @@
-"""A count-min prefilter: which fingerprints may occur more than once in a table.
+"""A count-min prefilter: which fingerprints may stand in more than one document.
 
 Every partition counts its fingerprints in a sketch with one hash row, keeping only the cells in use.
 The sketches are summed cell by cell on the executors. A cell holds at least the count of each
-fingerprint in it, so a fingerprint whose cell stays below two occurs once; none that repeats is lost.
-The merged result is one bit per cell: its size depends on the chosen width alone, never on the data.
+fingerprint in it, so one whose cell stays below two occurs once; none that repeats is lost.
+The merged result has a few bits per cell: its size depends on the chosen width alone, never on the data.
 With more input than cells, more fingerprints pass by mistake; exact grouping afterwards removes them.
+
+The same counts tell which fingerprints may be frequent, so that their groups can be split over tasks.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -18,53 +21,75 @@ from pyspark.sql import DataFrame
 
 BLOCK_BITS = 16
 DEFAULT_BITS = 28
+FREQUENT = 4096  # a group of fewer rows is handled by one task
+COARSE = 16  # cells that share one bit of the frequent map
+
+
+class Cells(NamedTuple):
+    """Bitmaps over the cells: 32 MiB and 2 MiB at 28 bits."""
+
+    repeated: np.ndarray
+    frequent: np.ndarray
 
 
 def repeated_cells(
     df: DataFrame, keys_of: Callable[[pa.RecordBatch], Iterator[np.ndarray]], bits: int = DEFAULT_BITS
 ) -> Broadcast:
-    """A broadcast bitmap of 2**bits cells (32 MiB at 28): set where the summed count is two or more."""
+    """Broadcast ``Cells`` for the fingerprints that ``keys_of`` finds in the batches of ``df``."""
     shift, per_block = np.uint64(64 - bits), 1 << BLOCK_BITS
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen = [k >> shift for batch in batches for k in keys_of(batch)]
-        if not seen:
+        seen = [(k >> shift).astype(np.uint32) for batch in batches for k in keys_of(batch)]
+        cells = np.sort(np.concatenate(seen)) if seen else []
+        if not len(cells):
             return
-        cells = np.sort(np.concatenate(seen))
-        # a cell counts as two at most: keep its first two entries
-        cells = cells[np.append([True, True], cells[2:] != cells[:-2])[: len(cells)]]
-        block = (cells >> np.uint64(BLOCK_BITS)).astype(np.int64)
-        cut = np.flatnonzero(np.diff(block)) + 1
-        low = (cells & np.uint64(per_block - 1)).astype(np.uint16)
-        first = np.concatenate([[0], cut])
-        offsets = np.concatenate([first, [len(low)]]).astype(np.int32) * 2
+        block = (cells >> np.uint32(BLOCK_BITS)).astype(np.int32)
+        first = np.concatenate([[0], np.flatnonzero(np.diff(block)) + 1])
+        low = (cells & np.uint32(per_block - 1)).astype(np.uint16)
+        offsets = np.append(first, len(low)).astype(np.int32) * 2
         payload = pa.Array.from_buffers(pa.binary(), len(first), [None, pa.py_buffer(offsets), pa.py_buffer(low)])
-        yield pa.RecordBatch.from_arrays([pa.array(block[first].astype(np.int32)), payload], ["block", "cells"])
+        yield pa.RecordBatch.from_arrays([pa.array(block[first]), payload], ["block", "cells"])
 
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total: dict[int, np.ndarray] = {}
         for batch in batches:
             for block, cells in zip(batch["block"].to_pylist(), batch["cells"]):
-                count = np.bincount(np.frombuffer(cells.as_buffer(), np.uint16), minlength=per_block)
-                mine = total.setdefault(block, np.zeros(per_block, np.uint8))
-                np.minimum(mine + count, 2, out=mine, casting="unsafe")
+                more = np.bincount(np.frombuffer(cells.as_buffer(), np.uint16), minlength=per_block)
+                mine = total.setdefault(block, np.zeros(per_block, np.uint16))
+                np.minimum(mine + more, FREQUENT, out=mine, casting="unsafe")
         if total:
-            rows = [np.packbits(x == 2, bitorder="little").tobytes() for x in total.values()]
-            yield pa.RecordBatch.from_pydict(
-                {"block": pa.array(list(total), pa.int32()), "cells": pa.array(rows, pa.binary())}
+            pack = lambda x: np.packbits(x, bitorder="little").tobytes()
+            maps = [[pack(x >= 2) for x in total.values()]]
+            maps.append([pack((x >= FREQUENT).reshape(-1, COARSE).any(axis=1)) for x in total.values()])
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(list(total), pa.int32()), *(pa.array(x, pa.binary()) for x in maps)],
+                ["block", "repeated", "frequent"],
             )
 
-    schema = "block int, cells binary"
-    merged = df.mapInArrow(count, schema).repartition("block").mapInArrow(merge, schema)
-    bitmap = np.zeros((1 << bits) // 8, np.uint8)
-    for row in merged.toLocalIterator():
-        at = row.block * per_block // 8
-        bitmap[at : at + per_block // 8] = np.frombuffer(row.cells, np.uint8)
-    return df.sparkSession.sparkContext.broadcast(bitmap)
+    merged = (
+        df.mapInArrow(count, "block int, cells binary").repartition("block")
+        .mapInArrow(merge, "block int, repeated binary, frequent binary")
+    )
+    found = Cells(np.zeros((1 << bits) // 8, np.uint8), np.zeros((1 << bits) // 8 // COARSE, np.uint8))
+    for block, *maps in merged.toLocalIterator():
+        for whole, part in zip(found, maps):
+            whole[block * len(part) : (block + 1) * len(part)] = np.frombuffer(part, np.uint8)
+    return df.sparkSession.sparkContext.broadcast(found)
+
 
+def _bits(bitmap: np.ndarray, at: np.ndarray) -> np.ndarray:
+    return (bitmap[at >> np.uint64(3)] >> (at & np.uint64(7)).astype(np.uint8)) & 1 == 1
 
-def may_repeat(keys: np.ndarray, bitmap: np.ndarray) -> np.ndarray:
+
+def _cell(keys: np.ndarray, cells: Cells) -> np.ndarray:
+    return keys >> np.uint64(65 - (len(cells.repeated) * 8).bit_length())
+
+
+def may_repeat(keys: np.ndarray, cells: Cells) -> np.ndarray:
     """True for each fingerprint whose cell was counted twice or more."""
-    bits = (len(bitmap) * 8).bit_length() - 1
-    cell = keys >> np.uint64(64 - bits)
-    return (bitmap[cell >> np.uint64(3)] >> (cell & np.uint64(7)).astype(np.uint8)) & 1 == 1
+    return _bits(cells.repeated, _cell(keys, cells))
+
+
+def may_be_frequent(keys: np.ndarray, cells: Cells) -> np.ndarray:
+    """True for each fingerprint whose cell, or one beside it, was counted ``FREQUENT`` times or more."""
+    return _bits(cells.frequent, _cell(keys, cells) // np.uint64(COARSE))

@@ -11,10 +11,11 @@ the window's, and neighbouring windows share it, which leaves a fifth of the ent
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from adledger.llm import repeats
@@ -49,12 +50,14 @@ def remove_repeated_passages(docs: DataFrame, length: int = 13, sketch_bits: int
             _, first = run_fingerprints(words, chunk.row, length)
             if len(first):
                 least, row = _anchors(words, first, length), chunk.row[first]
-                yield least[np.append(True, (least[1:] != least[:-1]) | (row[1:] != row[:-1]))]
+                # each once per row; CHUNK_ROWS rows fit in 12 bits, a cell in the others
+                once = np.unique(row.astype(np.uint64) << np.uint64(52) | least >> np.uint64(12))
+                yield once << np.uint64(12)
 
     known = docs.where("doc_id is not null")
-    bitmap = repeats.repeated_cells(known, anchors, sketch_bits)
+    cells = repeats.repeated_cells(known, anchors, sketch_bits)
 
-    def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def windows(batches: Iterator[pa.RecordBatch], frequent: bool) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids = batch["doc_id"].to_numpy(zero_copy_only=False)
             for chunk in chunks(batch["text"]):
@@ -62,7 +65,9 @@ def remove_repeated_passages(docs: DataFrame, length: int = 13, sketch_bits: int
                 code, first = run_fingerprints(words, chunk.row, length)
                 if not len(first):
                     continue
-                keep = repeats.may_repeat(_anchors(words, first, length), bitmap.value)
+                anchor = _anchors(words, first, length)
+                keep = repeats.may_repeat(anchor, cells.value)
+                keep &= repeats.may_be_frequent(anchor, cells.value) == frequent
                 row = chunk.row[first[keep]]
                 at = first[keep] - np.searchsorted(chunk.row, row)
                 yield pa.RecordBatch.from_arrays(
@@ -70,12 +75,14 @@ def remove_repeated_passages(docs: DataFrame, length: int = 13, sketch_bits: int
                     ["window", "doc_id", "at"],
                 )
 
-    found = known.mapInArrow(windows, "window long, doc_id long, at int")
-    owners = found.groupBy("window").agg(F.min("doc_id").alias("owner"), F.max("doc_id").alias("last"))
-    owners = owners.where("owner < last").drop("last")
-    covered = (
-        found.join(owners, "window").where("owner < doc_id").groupBy("doc_id").agg(F.collect_set("at").alias("at"))
-    )
+    schema = "window long, doc_id long, at int"
+    # Most windows stand in few documents: one exchange brings each group together.
+    few = known.mapInArrow(partial(windows, frequent=False), schema)
+    few = few.withColumn("owner", F.min("doc_id").over(Window.partitionBy("window")))
+    # A frequent one may stand in most documents: aggregate before the exchange, let a skewed join split.
+    many = known.mapInArrow(partial(windows, frequent=True), schema)
+    many = many.join(many.groupBy("window").agg(F.min("doc_id").alias("owner")), "window")
+    covered = few.unionByName(many).where("owner < doc_id").groupBy("doc_id").agg(F.collect_set("at").alias("at"))
 
     def rewrite(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -50,6 +50,7 @@ def test_groups_match_brute_force(frame, seed):
 
 def test_long_candidate_lists_are_dealt_in_blocks(frame, monkeypatch):
     monkeypatch.setattr("adledger.llm.ngram_join.LIST_BLOCK", 6)
+    monkeypatch.setattr("adledger.llm.repeats.FREQUENT", 3)
     texts = made_up_texts(3)
     rows = similar_documents(frame(list(enumerate(texts)))).collect()
     assert sorted(map(tuple, rows)) == brute_groups(texts)
@@ -77,8 +78,9 @@ def brute_removal(texts, length=13):
     return out
 
 
-@pytest.mark.parametrize("seed,bits", [(1, 28), (2, 16)])
-def test_removal_matches_brute_force(frame, seed, bits):
+@pytest.mark.parametrize("seed,bits,frequent", [(1, 28, 4096), (2, 16, 5)])
+def test_removal_matches_brute_force(frame, monkeypatch, seed, bits, frequent):
+    monkeypatch.setattr("adledger.llm.repeats.FREQUENT", frequent)
     texts = made_up_texts(seed)
     rows = remove_repeated_passages(frame(list(enumerate(texts))), sketch_bits=bits).collect()
     assert sorted(map(tuple, rows)) == brute_removal(texts)
