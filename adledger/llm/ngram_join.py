@@ -52,38 +52,6 @@ def _shingles(chunk: Chunk, size: int) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate(codes), np.concatenate(rows)
 
 
-def _count_cells(docs: DataFrame, size: int) -> np.ndarray:
-    """How often the n-grams of each of 2**CELL_BITS cells occur in all texts."""
-    per_block = 1 << 12
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(1 << CELL_BITS, np.int64)
-        for batch in batches:
-            for chunk in chunks(batch["text"], lower=True):
-                code, _ = _shingles(chunk, size)
-                total += np.bincount((code >> np.uint64(64 - CELL_BITS)).astype(np.int64), minlength=len(total))
-        yield from rows(dict(enumerate(total.reshape(-1, per_block))))
-
-    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total: dict[int, np.ndarray] = {}
-        for batch in batches:
-            for block, cells in zip(batch["block"].to_pylist(), batch["cells"]):
-                total[block] = total.get(block, 0) + np.frombuffer(cells.as_buffer(), np.int64)
-        yield from rows(total)
-
-    def rows(total: dict[int, np.ndarray]) -> Iterator[pa.RecordBatch]:
-        if total:
-            cells = pa.array([x.tobytes() for x in total.values()], pa.binary())
-            yield pa.RecordBatch.from_arrays([pa.array(list(total), pa.int32()), cells], ["block", "cells"])
-
-    schema = "block int, cells binary"
-    merged = docs.select("text").mapInArrow(count, schema).repartition("block").mapInArrow(merge, schema)
-    cells = np.zeros(1 << CELL_BITS, np.int64)
-    for row in merged.toLocalIterator():
-        cells[row.block * per_block : (row.block + 1) * per_block] = np.frombuffer(row.cells, np.int64)
-    return cells
-
-
 def _ordered_sets(chunk: Chunk, size: int, rank: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """(key, row) of each row's distinct n-grams in the global order."""
     code, row = _shingles(chunk, size)
@@ -259,7 +227,9 @@ def similar_documents(docs: DataFrame, size: int = 4, percent: int = 85) -> Data
     """
     spark = docs.sparkSession
     docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    counts = _count_cells(docs, size)
+    counts = repeats.cell_counts(
+        docs.select("text"), lambda batch: (_shingles(c, size)[0] for c in chunks(batch["text"], lower=True)), CELL_BITS
+    )
     order = np.argsort(counts, kind="stable")
     rank = np.empty(len(order), np.uint64)
     rank[order] = np.arange(len(order), dtype=np.uint64)

@@ -93,3 +93,35 @@ def may_repeat(keys: np.ndarray, cells: Cells) -> np.ndarray:
 def may_be_frequent(keys: np.ndarray, cells: Cells) -> np.ndarray:
     """True for each fingerprint whose cell, or one beside it, was counted ``FREQUENT`` times or more."""
     return _bits(cells.frequent, _cell(keys, cells) // np.uint64(COARSE))
+
+
+def cell_counts(
+    df: DataFrame, keys_of: Callable[[pa.RecordBatch], Iterator[np.ndarray]], bits: int
+) -> np.ndarray:
+    """How many fingerprints fall in each of 2**bits cells, by their top bits; summed on the executors."""
+    per_block = 1 << 12
+
+    def rows(total: dict[int, np.ndarray]) -> Iterator[pa.RecordBatch]:
+        if total:
+            cells = pa.array([x.tobytes() for x in total.values()], pa.binary())
+            yield pa.RecordBatch.from_arrays([pa.array(list(total), pa.int32()), cells], ["block", "cells"])
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(1 << bits, np.int64)
+        for batch in batches:
+            for keys in keys_of(batch):
+                total += np.bincount((keys >> np.uint64(64 - bits)).astype(np.int64), minlength=len(total))
+        yield from rows({k: x for k, x in enumerate(total.reshape(-1, per_block)) if x.any()})
+
+    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total: dict[int, np.ndarray] = {}
+        for batch in batches:
+            for block, cells in zip(batch["block"].to_pylist(), batch["cells"]):
+                total[block] = total.get(block, 0) + np.frombuffer(cells.as_buffer(), np.int64)
+        yield from rows(total)
+
+    schema = "block int, cells binary"
+    found = np.zeros(1 << bits, np.int64)
+    for block, cells in df.mapInArrow(count, schema).repartition("block").mapInArrow(merge, schema).toLocalIterator():
+        found[block * per_block : (block + 1) * per_block] = np.frombuffer(cells, np.int64)
+    return found

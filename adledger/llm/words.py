@@ -87,8 +87,13 @@ def string_buffers(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data, dtype=np.uint8) if data else np.zeros(0, np.uint8), offsets
 
 
-def chunks(column: pa.Array, lower: bool = False, size: int = CHUNK_BYTES) -> Iterator[Chunk]:
-    """Cut a string column into chunks of whole rows of about ``size`` bytes and find their words."""
+def chunks(
+    column: pa.Array, lower: bool = False, breaks: np.ndarray = _IS_BREAK, size: int = CHUNK_BYTES
+) -> Iterator[Chunk]:
+    """Cut a string column into chunks of whole rows of about ``size`` bytes and find their words.
+
+    ``breaks`` says of each byte value whether it parts words.
+    """
     if not len(column):
         return
     data, offsets = string_buffers(column)
@@ -100,7 +105,7 @@ def chunks(column: pa.Array, lower: bool = False, size: int = CHUNK_BYTES) -> It
         piece = data[offsets[first] : offsets[last]]
         piece = _LOWER[piece] if lower else piece
         inside = np.zeros(len(piece) + 2, dtype=bool)
-        np.logical_not(_IS_BREAK[piece], out=inside[1:-1])
+        np.logical_not(breaks[piece], out=inside[1:-1])
         turns = inside[1:] != inside[:-1]
         cuts = bounds[1:-1]  # words of neighbouring rows must not join
         cuts = cuts[(cuts > 0) & (cuts < len(piece))]
