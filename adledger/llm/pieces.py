@@ -48,13 +48,24 @@ class Vocabulary:
         rank[sorted(plain, key=lambda i: -model.get_score(i))] = np.arange(len(plain))
         plain = np.array(plain)
         sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(_BYTE_CODE[self.text] * _power_table(_BASE, len(self.text)), dtype=np.uint64)])
-        code = mix((sums[(self.start + self.size)[plain]] - sums[self.start[plain]]) * _power_table(_BASE_INVERSE, len(self.text))[self.start[plain]])
+        back = _power_table(_BASE_INVERSE, len(self.text))
+
+        def first(n: np.ndarray, some: np.ndarray) -> np.ndarray:  # fingerprints of the first n bytes
+            return mix((sums[self.start[some] + n] - sums[self.start[some]]) * back[self.start[some]])
+
+        code = first(self.size[plain], plain)
         order = np.argsort(code)
         self.code, self.id = code[order], plain[order]
         self.weight = -sharpness * np.log(rank[self.id] + 10)
-        self.lengths = np.unique(self.size[plain])
-        self.used = np.zeros(1 << TABLE_BITS, bool)
+        self.longest = int(self.size[plain].max())
+        self.used, self.opens = np.zeros((2, 1 << TABLE_BITS), bool)
         self.used[code >> np.uint64(64 - TABLE_BITS)] = True
+        for n in range(1, self.longest + 1):
+            self.opens[first(n, plain[self.size[plain] >= n]) >> np.uint64(64 - TABLE_BITS)] = True
+
+    def may_open(self, code: np.ndarray) -> np.ndarray:
+        """False where no piece starts with the bytes of the fingerprint."""
+        return self.opens[code >> np.uint64(64 - TABLE_BITS)]
 
     def find(self, code: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """(position in ``code``, entry) of the fingerprints that are pieces."""
@@ -101,9 +112,15 @@ def _sample(data: np.ndarray, bounds: np.ndarray, key: np.ndarray, vocabulary: V
     head = np.where(data[source] < 0x80, 1, np.where(data[source] < 0xE0, 2, np.where(data[source] < 0xF0, 3, 4)))
     lead = (data[source] & 0xC0) != 0x80
     bare = lead.copy()  # characters without a piece of their own
-    for n in vocabulary.lengths.tolist():
-        fits = np.flatnonzero((left >= n) & lead)
-        at, entry = vocabulary.find(mix((sums[source[fits] + n] - sums[source[fits]]) * back[source[fits]]))
+    fits = np.flatnonzero(lead)
+    for n in range(1, vocabulary.longest + 1):
+        fits = fits[left[fits] >= n]
+        code = mix((sums[source[fits] + n] - sums[source[fits]]) * back[source[fits]])
+        some = vocabulary.may_open(code)
+        fits, code = fits[some], code[some]
+        if not len(fits):
+            break
+        at, entry = vocabulary.find(code)
         at = fits[at]
         bare[at[head[at] == n]] = False
         begin.append(place[at])
@@ -117,12 +134,14 @@ def _sample(data: np.ndarray, bounds: np.ndarray, key: np.ndarray, vocabulary: V
     piece.append(vocabulary.bytes[data[source[raw]]])
     weight.append(np.full(len(raw), vocabulary.weight.min()))
     begin, step, piece, weight = map(np.concatenate, (begin, step, piece, weight))
+    order = np.argsort(begin + step, kind="stable")
+    begin, piece, weight = begin[order], piece[order], weight[order]
+    end = begin + step[order]
 
     # Forward filtering: log-weight of all ways to each place, nearest places of all units first.
-    end = begin + step
-    inner_end = end - first[np.searchsorted(first, end, side="right") - 1]
-    order = np.lexsort((end, inner_end))
     total = np.full(int(first[-1] + length[-1] + 1), -np.inf)
+    inner_end = (np.arange(len(total)) - np.repeat(first, length + 1))[end]
+    order = np.argsort(inner_end.astype(np.int16), kind="stable")
     total[first] = 0
     turns = np.searchsorted(inner_end[order], np.arange(1, int(length.max()) + 2))
     for a, b in zip(turns[:-1], turns[1:]):
@@ -132,9 +151,7 @@ def _sample(data: np.ndarray, bounds: np.ndarray, key: np.ndarray, vocabulary: V
             total[end[edge[new]]] = np.logaddexp.reduceat(total[begin[edge]] + weight[edge], new)
 
     # Backward sampling: from the end of every unit, one piece of each at a time.
-    order = np.argsort(end, kind="stable")
-    begin, end, piece = begin[order], end[order], piece[order]
-    chance = np.exp(total[begin] + weight[order] - total[end])
+    chance = np.exp(total[begin] + weight - total[end])
     run = np.cumsum(chance)
     new = np.append(True, end[1:] != end[:-1])
     opening = np.maximum.accumulate(np.where(new, np.arange(len(end)), 0))

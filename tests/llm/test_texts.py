@@ -88,8 +88,8 @@ def test_secrets_found_by_pattern_and_model(frame):
     hits = secrets.find_secrets(frame([(i, random_string(rng, 24) if i % 2 else name()) for i in range(400)]), ratio).collect()
     assert np.mean([bool(r.spans) == bool(r.doc_id % 2) for r in hits]) > 0.97
     assert secrets.find_secrets(frame([]), secrets.train(samples.limit(0))).collect() == []
-    labels = {(r.text, r.random) for r in secrets.labelled_strings(frame([(1, f"token={'a' * 12} {'b' * 20}"), (2, None)])).collect()}
-    assert labels == {("a" * 12, True), ("b" * 20, False)}
+    labels = {(r.text, r.random) for r in secrets.labelled_strings(frame([(1, f"token={'a' * 12} {'z' * 20}"), (2, None)])).collect()}
+    assert labels == {("a" * 12, True), ("z" * 20, False)}
 
 
 def test_pieces_round_trip_and_repeat(frame):
