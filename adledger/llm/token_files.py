@@ -119,19 +119,14 @@ class WordEncoder:
 
     def _encode(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """(ids, ids per word)."""
-        ids, sizes = [], []
-        for k in range(0, len(words), 2000):
-            some = words[k : k + 2000]
-            if any(SEPARATOR in w for w in some):
-                each = [e.ids for e in self.tokenizer.encode_batch_fast(some, add_special_tokens=False)]
-                ids.append(np.array([i for e in each for i in e], np.int64))
-                sizes.append(np.array([len(e) for e in each], np.int64))
-                continue
-            own = np.array(self.tokenizer.encode_batch_fast([SEPARATOR.join(some)], add_special_tokens=False)[0].ids, np.int64)
-            cuts = np.concatenate([[-1], np.flatnonzero(own == self.separator), [len(own)]])
-            ids.append(own[own != self.separator])
-            sizes.append(np.diff(cuts) - 1)
-        return np.concatenate(ids), np.concatenate(sizes)
+        several = 1 if any(SEPARATOR in w for w in words) else 20  # short strings are normalised fastest
+        texts = [SEPARATOR.join(words[k : k + several]) for k in range(0, len(words), several)]
+        found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+        if several == 1:
+            return np.array([i for e in found for i in e.ids], np.int64), np.array([len(e.ids) for e in found], np.int64)
+        ids = np.array([i for e in found for i in (*e.ids, self.separator)], np.int64)
+        cuts = np.flatnonzero(ids == self.separator)
+        return ids[ids != self.separator], np.diff(cuts, prepend=-1) - 1
 
     def encode(self, chunk: Chunk) -> tuple[np.ndarray, np.ndarray]:
         """(ids of all words in order, ids per row)."""
