@@ -134,22 +134,23 @@ def plan_newest(target: DataFrame, source: DataFrame, order: list[str] | None =
 def upsert_matched(source: DataFrame, target: DataFrame) -> DataFrame:
     """Target rows the upsert updates, shown after the update.
 
-    Empty when any target row matches two or more source rows, since the
-    merge then fails as a whole.
+    Running it fails when any target row matches two or more source rows, as
+    the merge itself does.
     """
-    merged = plan_upsert(target, source)
-    conflicts = merged.where(F.col(CONFLICT))
-    updated = merged.where(F.col(OUTCOME) == "updated").select(*FACT_COLUMNS)
-    return _unless_any(updated, conflicts)
+    merged = plan_upsert(_on_dates_of(source, target), source)
+    conflict = F.raise_error(F.lit("a history row matches two or more staged rows")).cast("boolean")
+    return merged.where(F.when(F.col(CONFLICT), conflict).otherwise(F.col(OUTCOME) == "updated")).select(*FACT_COLUMNS)
 
 
-def _unless_any(rows: DataFrame, blockers: DataFrame) -> DataFrame:
-    """``rows`` when ``blockers`` is empty, else no rows (an EXISTS scalar subquery)."""
-    return rows.where(~blockers.exists())
+def _on_dates_of(source: DataFrame, target: DataFrame) -> DataFrame:
+    """Target rows between the source's first and last date: no others can match."""
+    first, last = source.agg(F.min("date")).scalar(), source.agg(F.max("date")).scalar()
+    return target.where((F.col("date") >= first) & (F.col("date") <= last))
 
 
 def upsert_inserted(source: DataFrame, target: DataFrame) -> DataFrame:
     """Source rows whose key no target row has; NULL keys are always listed."""
+    target = _on_dates_of(source, target)
     keys = target.where(_keyed(target)).select(*KEY).distinct()
     keyed = source.where(_keyed(source)).join(keys, KEY, "left_anti")
     return keyed.unionByName(source.where(~_keyed(source))).select(*FACT_COLUMNS)
@@ -157,9 +158,7 @@ def upsert_inserted(source: DataFrame, target: DataFrame) -> DataFrame:
 
 def unrefreshed_rows(source: DataFrame, target: DataFrame) -> DataFrame:
     """Target rows in the source's date window whose key the source no longer carries."""
-    lo = source.agg(F.min("date")).scalar()
-    hi = source.agg(F.max("date")).scalar()
-    in_window = target.where(F.col("ad_id").isNotNull() & (F.col("date") >= lo) & (F.col("date") <= hi))
+    in_window = _on_dates_of(source, target).where(F.col("ad_id").isNotNull())
     keys = source.where(_keyed(source)).select(*KEY).distinct()
     return in_window.join(keys, KEY, "left_anti").select(*FACT_COLUMNS)
 
@@ -168,6 +167,7 @@ _AUDITED = ["impressions", "clicks", "clickConversions", "cost"]
 
 
 def _pairs(source: DataFrame, target: DataFrame) -> DataFrame:
+    target = _on_dates_of(source, target)
     t = target.where(_keyed(target)).select(*KEY, *[F.col(c).alias(f"old_{c}") for c in _AUDITED])
     s = source.where(_keyed(source)).select(*KEY, *[F.col(c).alias(f"new_{c}") for c in _AUDITED])
     return t.join(s, KEY, "inner")

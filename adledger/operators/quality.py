@@ -31,13 +31,14 @@ def duplicate_key_audit(facts: DataFrame) -> DataFrame:
 
 
 def data_quality_profile(facts: DataFrame) -> DataFrame:
-    """One row per column: total rows, NULL count and NULL fraction, from one scan."""
+    """One row per column: total rows, NULL count and fraction, and rows with a NULL key, from one scan."""
     counts = facts.agg(
         F.count(F.lit(1)).alias("total_rows"),
+        F.count_if(F.col("ad_id").isNull() | F.col("date").isNull()).alias("null_key_rows"),
         *[F.count_if(F.col(c).isNull()).alias(c) for c in FACT_COLUMNS],
     )
     long = counts.unpivot(
-        ids=["total_rows"], values=FACT_COLUMNS, variableColumnName="column_name", valueColumnName="null_count"
+        ids=["total_rows", "null_key_rows"], values=FACT_COLUMNS, variableColumnName="column_name", valueColumnName="null_count"
     )
     return long.select(
         "column_name",
@@ -46,6 +47,7 @@ def data_quality_profile(facts: DataFrame) -> DataFrame:
         F.try_divide(F.col("null_count").cast("double"), F.col("total_rows").cast("double")).alias(
             "null_fraction"
         ),
+        "null_key_rows",
     )
 
 
@@ -163,7 +165,8 @@ FROM v GROUP BY ad_id, date HAVING SUM(n) >= 2
 DATA_QUALITY_PROFILE_SQL = " UNION ALL ".join(
     f"SELECT '{c}' AS column_name, COUNT(*) AS total_rows, "
     f"CAST(COUNT(*) - COUNT({c}) AS BIGINT) AS null_count, "
-    f"CAST(COUNT(*) - COUNT({c}) AS DOUBLE) / NULLIF(COUNT(*), 0) AS null_fraction FROM ad_history"
+    f"CAST(COUNT(*) - COUNT({c}) AS DOUBLE) / NULLIF(COUNT(*), 0) AS null_fraction, "
+    f"COUNT(*) FILTER (ad_id IS NULL OR date IS NULL) AS null_key_rows FROM ad_history"
     for c in FACT_COLUMNS
 )
 

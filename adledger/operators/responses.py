@@ -14,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from adledger.functions.documents import is_json, with_elements
 from adledger.functions.metrics import (
     count_from_text,
     double_from_text,
@@ -27,12 +28,11 @@ from adledger.schema import (
     INSIGHT_RESPONSE_SCHEMA,
     METRICS,
 )
-from adledger.sources.landing import spread
 
 STATUSES = ["failed", "invalid", "empty", "ok"]
 REJECT_REASONS = ["null_ad_id", "bad_date", "null_campaign", "null_metrics", "bad_metric"]
 
-_EDGES = "doc.data.campaignGroupInsight.records.edges"
+_EDGES = "data.campaignGroupInsight.records.edges"
 
 
 def decode_responses(responses: DataFrame) -> DataFrame:
@@ -44,11 +44,9 @@ def decode_responses(responses: DataFrame) -> DataFrame:
     status; it only sets ``has_errors``. The JSON validity check only runs on
     bodies whose records path did not decode, so a good body is parsed once.
     """
-    decoded = spread(responses).withColumn("doc", F.from_json("body", INSIGHT_RESPONSE_SCHEMA))
-    edges = F.col(_EDGES)
-    not_json = F.col("body").isNull() | (
-        edges.isNull() & F.expr("try_parse_json(body)").isNull()
-    )
+    decoded = with_elements(responses, "body", _EDGES, INSIGHT_RESPONSE_SCHEMA)
+    edges = F.col("edges")
+    not_json = edges.isNull() & ~is_json("body")
     status = (
         F.when(not_json, "failed")
         .when(edges.isNull(), "invalid")
@@ -133,7 +131,7 @@ def typed_records(ok_responses: DataFrame) -> DataFrame:
     campaign goal, and ``in_window`` (date within the request's window).
     Runs row by row, without a shuffle.
     """
-    exploded = ok_responses.select(*RESPONSE_IDENTITY, F.posexplode(_EDGES).alias("position", "edge"))
+    exploded = ok_responses.select(*RESPONSE_IDENTITY, F.posexplode("edges").alias("position", "edge"))
     node = F.col("edge.node")
     typed = exploded.select(
         *RESPONSE_IDENTITY,
@@ -146,7 +144,8 @@ def typed_records(ok_responses: DataFrame) -> DataFrame:
 
 
 def ok_responses(responses: DataFrame) -> DataFrame:
-    return decode_responses(responses).where(F.col("status") == "ok")
+    """Decoded responses that hold at least one record."""
+    return with_elements(responses, "body", _EDGES, INSIGHT_RESPONSE_SCHEMA).where(F.size("edges") > 0)
 
 
 def records(responses: DataFrame) -> DataFrame:

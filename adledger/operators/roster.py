@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from adledger.functions.documents import with_elements
 from adledger.operators.responses import decode_responses, stage_candidates
 from adledger.schema import FACT_DATA_COLUMNS, ROSTER_RESPONSE_SCHEMA
 
@@ -22,13 +23,13 @@ def advertiser_roster(pages: DataFrame, keep_fetched_at: bool = False) -> DataFr
     A page whose body is NULL, not JSON, or lacks ``data.advertisers.edges``
     gives no rows.
     """
-    doc = pages.withColumn("doc", F.from_json("body", ROSTER_RESPONSE_SCHEMA))
+    doc = with_elements(pages, "body", "data.advertisers.edges", ROSTER_RESPONSE_SCHEMA)
     listed = doc.select(
         "request_id",
         "run_id",
         "page",
         "fetched_at",
-        F.posexplode("doc.data.advertisers.edges").alias("position", "edge"),
+        F.posexplode("edges").alias("position", "edge"),
     )
     cols = [
         "request_id",

@@ -1,6 +1,6 @@
 """Approximate aggregates over the history table.
 
-Distinct ads use HyperLogLog++ (``approx_count_distinct``) and quantiles use
+Distinct ads use DataSketches HyperLogLog sketches and quantiles use
 Spark's mergeable quantile summaries (``percentile_approx``); both aggregate
 partially in each task and merge small sketches after the shuffle, so their
 cost does not depend on how rows are spread over keys.
@@ -13,9 +13,8 @@ from pyspark.sql import functions as F
 
 from adledger.functions.metrics import month_start
 
-# Relative standard deviation of the distinct-count sketch; estimates stay
-# well within 5% of the exact count.
-DISTINCT_RSD = 0.01
+# Log2 of the sketch's registers: a standard error below 1%, and near-exact counts of small groups.
+DISTINCT_BITS = 14
 # Accuracy of the quantile summary: rank error at most n / accuracy.
 QUANTILE_ACCURACY = 10000
 
@@ -27,7 +26,7 @@ def approx_distinct_ads(facts: DataFrame) -> DataFrame:
         .withColumn("month", month_start("date"))
         .groupBy("advertiser_id", "month")
         .agg(
-            F.approx_count_distinct("ad_id", rsd=DISTINCT_RSD).alias("approx_ads"),
+            F.hll_sketch_estimate(F.hll_sketch_agg("ad_id", DISTINCT_BITS)).alias("approx_ads"),
             F.count(F.lit(1)).alias("rows"),
         )
     )

@@ -10,6 +10,8 @@ into the input folder, and return what they wrote, read back.
 
 from __future__ import annotations
 
+import warnings
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -333,10 +335,15 @@ def history_bootstrap(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def replay_runs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Apply every landed run, in run order, to a copy of the stored history; return history."""
+    """Apply every landed run, in run order, to a copy of the stored history; return history.
+
+    A run whose merge fails ends the replay; a warning names it, and the progress log marks it.
+    """
     work = new_work_dir(spark, "replay_runs")
     history_path = stored_history_copy(spark, data_dir, work)
-    sync.replay_runs(spark, responses(spark, data_dir), history_path, f"{work}/work")
+    result = sync.replay_runs(spark, responses(spark, data_dir), history_path, f"{work}/work")
+    if result.failed_run_id is not None:
+        warnings.warn(f"replay stopped at run {result.failed_run_id}: {result.message}")
     return tables.read_table(spark, history_path)
 
 
@@ -402,6 +409,10 @@ def table_info(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _landing_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The landed responses as a stream, whether the table is one file or a folder, partitioned or not."""
+    path = table_path(data_dir, "insight_responses")
+    if tables.is_folder(spark, path):
+        return streams.landing_stream(spark, path)
     return streams.landing_stream(spark, data_dir, file_glob="insight_responses.parquet")
 
 
@@ -459,17 +470,18 @@ def sync_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return resp.sync_counts(responses(spark, data_dir))
 
 
-SUMMARY_BY_NAME_SQL = """
-SELECT date, campaign_group_name, campaign_name, COUNT(DISTINCT ad_id) AS num_ads,
-  SUM(impressions) AS total_impressions, SUM(clicks) AS total_clicks,
-  SUM(CAST(cost AS DOUBLE)) AS total_cost_cents, SUM(CAST(cost AS DOUBLE)) / 100 AS total_cost_dollars,
-  try_divide(CAST(SUM(clicks) AS DOUBLE), CAST(SUM(impressions) AS DOUBLE)) AS ctr,
-  try_divide(SUM(CAST(cost AS DOUBLE)), CAST(SUM(clicks) AS DOUBLE)) / 100 AS cpc_dollars,
-  try_divide(SUM(CAST(cost AS DOUBLE)), CAST(SUM(impressions) AS DOUBLE)) * 10 AS cpm_dollars
-FROM IDENTIFIER(:table)
-GROUP BY date, campaign_group_name, campaign_name
-ORDER BY date DESC NULLS LAST, total_cost_cents DESC NULLS LAST, campaign_group_name ASC NULLS LAST,
-  campaign_name ASC NULLS LAST
+CAMPAIGN_DAYS_SQL = """
+WITH campaign_days AS (
+  SELECT date, campaign_group_name, campaign_name, count(DISTINCT ad_id) AS num_ads,
+    sum(impressions) AS total_impressions, sum(clicks) AS total_clicks, sum(cost) AS total_cost_cents
+  FROM IDENTIFIER(:table) GROUP BY ALL
+)
+SELECT *, total_cost_cents / 100 AS total_cost_dollars,
+  try_divide(total_clicks, total_impressions) AS ctr,
+  try_divide(total_cost_cents, total_clicks) / 100 AS cpc_dollars,
+  try_divide(total_cost_cents, total_impressions) * 10 AS cpm_dollars
+FROM campaign_days
+ORDER BY date DESC, total_cost_cents DESC, campaign_group_name NULLS LAST, campaign_name NULLS LAST
 LIMIT :top
 """
 
@@ -478,7 +490,7 @@ def table_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """The flagship summary as SQL text over a named table, with the name and limit bound as parameters."""
     name = f"staging_{new_work_dir(spark, 'q').rsplit('-', 1)[-1]}"
     staging(spark, data_dir).createOrReplaceTempView(name)
-    return tables.table_query(spark, SUMMARY_BY_NAME_SQL, table=name, top=20)
+    return tables.table_query(spark, CAMPAIGN_DAYS_SQL, table=name, top=20)
 
 
 def table_load(spark: SparkSession, data_dir: str) -> DataFrame:

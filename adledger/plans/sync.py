@@ -273,10 +273,11 @@ def incremental_sync(
     started = time.monotonic()
     loaded_at = loaded_at or dt.datetime.now(dt.timezone.utc)
     work_dir = work_dir or new_work_dir(spark, f"sync-{run_id}")
-    date_from, date_to = run_window(responses, run_id)
-    days_back = (date_to - date_from).days if date_from and date_to else None
+    date_from = date_to = days_back = None
     status, message, synced, merged, error = "success", "", 0, False, None
     try:
+        date_from, date_to = run_window(responses, run_id)
+        days_back = (date_to - date_from).days if date_from and date_to else None
         staged = stage_run(
             spark, responses, run_id, staging_path, loaded_at, source, quarantine_path, f"{work_dir}/stage"
         )
@@ -379,6 +380,7 @@ def replay_runs(
             try:
                 merge_to_side(spark, plan_upsert(_touched(spark, staged, history_path), staged), side, f"replay_{run}")
             except MergeConflict as e:
+                mark(run, "failed")
                 return ReplayResult(applied, run, str(e))
             mark(run, "merged")
         publish(spark, side, history_path)

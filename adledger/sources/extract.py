@@ -23,7 +23,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adledger.operators.roster import advertiser_roster, roster_limit
+from adledger.operators.roster import advertiser_roster
 from adledger.schema import INSIGHT_LANDING_SCHEMA
 from adledger.sources.landing import conform, read_insight_responses
 
@@ -98,20 +98,15 @@ def extract_all(
     date_from: dt.date,
     date_to: dt.date,
     bulk: bool = False,
-    roster_cap: int | None = None,
     concurrency: int = 8,
 ) -> DataFrame | None:
     """One run's extract: its landed roster, then insights in bulk or per advertiser.
 
-    Every landed roster page of the run is read (no cap unless ``roster_cap``
-    is given). An empty roster lands nothing and returns None.
+    Every landed roster page of the run is read. An empty roster lands
+    nothing and returns None.
     """
     pages = roster_pages.where(F.col("run_id") == F.lit(run_id))
-    if roster_cap is None:
-        advertisers = advertiser_roster(pages)
-    else:
-        advertisers = roster_limit(pages, roster_cap)
-    requests = insight_requests(advertisers, run_id, date_from, date_to, bulk)
+    requests = insight_requests(advertiser_roster(pages), run_id, date_from, date_to, bulk)
     if requests.isEmpty():
         return None
     return land_insights(requests, fetch, landing_path, concurrency)

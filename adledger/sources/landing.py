@@ -41,21 +41,3 @@ def read_facts(spark: SparkSession, path: str) -> DataFrame:
     where the partition column would otherwise come back last.
     """
     return conform(spark.read.parquet(path), FACT_SCHEMA)
-
-
-def spread(df: DataFrame, key: str = "request_id") -> DataFrame:
-    """Spread a scan of few, large splits over the cluster's cores.
-
-    Response bodies are large JSON strings and decoding them is the costly
-    step. A scan of many files already gives one task per split and is left
-    alone; only a scan with fewer splits than cores is repartitioned, which
-    costs one shuffle of a small input. It is hashed on the request id, so
-    every copy of a landed file meets in one task and the later removal of
-    copies needs no further exchange.
-    """
-    if df.isStreaming:
-        return df
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores, key) if key in df.columns else df.repartition(cores)
-    return df

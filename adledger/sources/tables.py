@@ -24,6 +24,13 @@ def _is_missing(e: AnalysisException) -> bool:
     return (e.getCondition() or "") == "PATH_NOT_FOUND"
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a folder in whichever file system it names."""
+    where = spark._jvm.org.apache.hadoop.fs.Path(path)
+    files = where.getFileSystem(spark._jsc.hadoopConfiguration())
+    return files.exists(where) and files.getFileStatus(where).isDirectory()
+
+
 def table_exists(spark: SparkSession, path: str) -> bool:
     """Whether a Parquet table exists at ``path``; other read errors raise."""
     try:
@@ -164,7 +171,7 @@ def table_info(spark: SparkSession, table: str) -> DataFrame:
         rows = described.where(F.col("col_name") == "Created Time")
         first = rows.first()
         if first is not None:
-            created = F.to_timestamp(F.lit(first["data_type"]), "EEE MMM dd HH:mm:ss zzz yyyy")
+            created = F.to_timestamp(F.lit(first["data_type"][4:]), "MMM dd HH:mm:ss zzz yyyy")  # without the weekday
     per_file = df.select(
         F.col("_metadata.file_path").alias("f"),
         F.col("_metadata.file_size").alias("size"),

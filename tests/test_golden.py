@@ -103,7 +103,8 @@ def test_upsert_conflict_is_flagged_and_blocks_matched(spark, upsert_case):
     history, staging = upsert_case
     twice = staging.unionByName(facts(spark, [fact("a1", D1, 8)]))
     assert plan_upsert(history, twice).where("_conflict").count() == 1
-    assert upsert_matched(twice, history).count() == 0
+    with pytest.raises(Exception, match="two or more staged rows"):
+        upsert_matched(twice, history).collect()
     assert upsert_matched(staging, history).count() == 3
 
 
