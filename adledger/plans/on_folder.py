@@ -62,6 +62,30 @@ def stored_history_copy(spark: SparkSession, data_dir: str, work_dir: str) -> st
     return path
 
 
+def open_history(spark: SparkSession, data_dir: str, work_dir: str, window: DataFrame) -> tuple[str, DataFrame]:
+    """A history table of the stored rows that a job may change, and all other stored rows.
+
+    ``window`` has one row: the first and last date that the job can merge. Only those dates are copied;
+    the table at the returned path is absent if history has none of them.
+    """
+    path = f"{work_dir}/ad_history"
+    first, last = window.first()
+    stored = history(spark, data_dir)
+    inside = F.coalesce(F.col("date").between(F.lit(first).cast("date"), F.lit(last).cast("date")), F.lit(False))
+    if not stored.where(inside).isEmpty():
+        tables.create_history(stored.where(inside), path)
+    return path, stored.where(~inside)
+
+
+def _with_changes(spark: SparkSession, others: DataFrame, path: str) -> DataFrame:
+    return others.unionByName(tables.read_table(spark, path)) if tables.table_exists(spark, path) else others
+
+
+def _asked_window(landed: DataFrame) -> DataFrame:
+    """First and last date that the responses asked for: no record outside them is staged."""
+    return landed.agg(F.min("date_from"), F.max("date_to"))
+
+
 # Reports
 
 
@@ -295,21 +319,23 @@ def sync_to_stage(spark: SparkSession, data_dir: str) -> DataFrame:
 def incremental_sync(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stage the next run and merge it into a copy of the stored history; return history."""
     work = new_work_dir(spark, "incremental_sync")
-    history_path = stored_history_copy(spark, data_dir, work)
     run = next_run(spark, data_dir)
+    window = _asked_window(responses(spark, data_dir).where(F.col("run_id") == run))
+    history_path, others = open_history(spark, data_dir, work, window)
     sync.incremental_sync(
         spark, responses(spark, data_dir), run, f"{work}/ad_staging", history_path,
         run_loaded_at(spark, data_dir, run), DEFAULT_SOURCE, f"{work}/quarantine", f"{work}/run_log",
         f"{work}/work",
     )
-    return tables.read_table(spark, history_path)
+    return _with_changes(spark, others, history_path)
 
 
 def http_sync_trigger(spark: SparkSession, data_dir: str) -> DataFrame:
     """One incremental sync of the next run, answered with its one-row summary."""
     work = new_work_dir(spark, "http_sync_trigger")
-    history_path = stored_history_copy(spark, data_dir, work)
     run = next_run(spark, data_dir)
+    window = _asked_window(responses(spark, data_dir).where(F.col("run_id") == run))
+    history_path, _ = open_history(spark, data_dir, work, window)
     return sync.http_sync_trigger(
         spark, responses(spark, data_dir), run,
         staging_path=f"{work}/ad_staging", history_path=history_path,
@@ -320,10 +346,13 @@ def http_sync_trigger(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def upsert_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the stored staging table into a copy of the stored history; return history."""
-    work = new_work_dir(spark, "upsert_history")
-    history_path = stored_history_copy(spark, data_dir, work)
-    sync.upsert_history(spark, staging(spark, data_dir), history_path, f"{work}/work")
-    return tables.read_table(spark, history_path)
+    work, staged = new_work_dir(spark, "upsert_history"), staging(spark, data_dir)
+    history_path, others = open_history(spark, data_dir, work, staged.agg(F.min("date"), F.max("date")))
+    if tables.table_exists(spark, history_path):
+        sync.upsert_history(spark, staged, history_path, f"{work}/work")
+    else:
+        sync.history_bootstrap(staged, history_path)
+    return _with_changes(spark, others, history_path)
 
 
 def history_bootstrap(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -340,11 +369,11 @@ def replay_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     A run whose merge fails ends the replay; a warning names it, and the progress log marks it.
     """
     work = new_work_dir(spark, "replay_runs")
-    history_path = stored_history_copy(spark, data_dir, work)
+    history_path, others = open_history(spark, data_dir, work, _asked_window(responses(spark, data_dir)))
     result = sync.replay_runs(spark, responses(spark, data_dir), history_path, f"{work}/work")
     if result.failed_run_id is not None:
         warnings.warn(f"replay stopped at run {result.failed_run_id}: {result.message}")
-    return tables.read_table(spark, history_path)
+    return _with_changes(spark, others, history_path)
 
 
 def cli_sync_and_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -419,12 +448,12 @@ def _landing_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def sync_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the landing folder into a copy of the stored history; return history."""
     work = new_work_dir(spark, "sync_stream")
-    history_path = stored_history_copy(spark, data_dir, work)
+    history_path, others = open_history(spark, data_dir, work, _asked_window(responses(spark, data_dir)))
     streams.sync_stream(
         spark, _landing_stream(spark, data_dir), history_path, f"{work}/checkpoint", f"{work}/work",
         f"{work}/quarantine",
     )
-    return tables.read_table(spark, history_path)
+    return _with_changes(spark, others, history_path)
 
 
 def stream_records_sink(spark: SparkSession, data_dir: str) -> DataFrame:
