@@ -207,13 +207,27 @@ def _candidates(heads: DataFrame, percent: int, closest: bool) -> DataFrame:
 
 
 def _links(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs that reach the threshold: overlaps are counted fragment by fragment and summed."""
-    a = sets.select(F.col("doc_id").alias("a"), "fragment", F.col("keys").alias("of_a"))
-    b = sets.select(F.col("doc_id").alias("b"), "fragment", F.col("keys").alias("of_b"))
-    partial = pairs.join(a, "a").join(b, ["b", "fragment"])
+    """The pairs that reach the threshold: overlaps are counted fragment by fragment and summed.
+
+    The rarest fragment comes first. Most pairs that fail lack so much of it that no overlap in the others
+    could make up for it, and need no further fragment.
+    """
+    rare, others = F.col("fragment") == 0, F.col("fragment") > 0
+
+    def side(name: str, which: F.Column) -> DataFrame:
+        return sets.where(which).select(F.col("doc_id").alias(name), "fragment", F.col("keys").alias(f"of_{name}"))
+
+    enough = lambda common: common * (100 + percent) >= percent * (F.col("na") + F.col("nb"))
+    size = lambda keys: F.when(F.col(keys).isNull(), 0).otherwise(F.size(keys))
+    begun = pairs.join(side("a", rare).drop("fragment"), "a", "left").join(side("b", rare).drop("fragment"), "b", "left")
+    begun = begun.withColumn("common", F.greatest(F.size(F.array_intersect("of_a", "of_b")), F.lit(0)))
+    most = F.col("common") + F.least(F.col("na") - size("of_a"), F.col("nb") - size("of_b"))
+    begun = stored(begun.where(enough(most)).select("a", "na", "b", "nb", "common"), "begun")
+
+    partial = begun.drop("common").join(side("a", others), "a").join(side("b", others), ["b", "fragment"])
     partial = partial.select("a", "na", "b", "nb", F.size(F.array_intersect("of_a", "of_b")).alias("common"))
-    total = partial.groupBy("a", "na", "b", "nb").agg(F.sum("common").alias("common"))
-    return total.where(F.col("common") * (100 + percent) >= percent * (F.col("na") + F.col("nb"))).select("a", "b")
+    total = begun.union(partial).groupBy("a", "na", "b", "nb").agg(F.sum("common").alias("common"))
+    return total.where(enough(F.col("common"))).select("a", "b")
 
 
 def similar_documents(docs: DataFrame, size: int = 4, percent: int = 85) -> DataFrame:
