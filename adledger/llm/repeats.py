@@ -71,9 +71,11 @@ def repeated_cells(
         .mapInArrow(merge, "block int, repeated binary, frequent binary")
     )
     found = Cells(np.zeros((1 << bits) // 8, np.uint8), np.zeros((1 << bits) // 8 // COARSE, np.uint8))
-    for block, *maps in merged.toLocalIterator():
+    table = merged.toArrow()  # at most as large as the maps; all blocks are merged side by side
+    for block, *maps in zip(*(table[name] for name in table.column_names)):
         for whole, part in zip(found, maps):
-            whole[block * len(part) : (block + 1) * len(part)] = np.frombuffer(part, np.uint8)
+            part, at = np.frombuffer(part.as_buffer(), np.uint8), block.as_py()
+            whole[at * len(part) : (at + 1) * len(part)] = part
     return df.sparkSession.sparkContext.broadcast(found)
 
 
@@ -122,6 +124,7 @@ def cell_counts(
 
     schema = "block int, cells binary"
     found = np.zeros(1 << bits, np.int64)
-    for block, cells in df.mapInArrow(count, schema).repartition("block").mapInArrow(merge, schema).toLocalIterator():
-        found[block * per_block : (block + 1) * per_block] = np.frombuffer(cells, np.int64)
+    table = df.mapInArrow(count, schema).repartition("block").mapInArrow(merge, schema).toArrow()
+    for block, cells in zip(table["block"].to_pylist(), table["cells"]):
+        found[block * per_block : (block + 1) * per_block] = np.frombuffer(cells.as_buffer(), np.int64)
     return found
