@@ -224,6 +224,8 @@ def _links(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     most = F.col("common") + F.least(F.col("na") - size("of_a"), F.col("nb") - size("of_b"))
     begun = stored(begun.where(enough(most)).select("a", "na", "b", "nb", "common"), "begun")
 
+    ids = begun.select(F.explode(F.array("a", "b")).alias("doc_id"))
+    sets = sets.join(ids, "doc_id", "left_semi")  # most sets are no longer needed, and stay where they are
     partial = begun.drop("common").join(side("a", others), "a").join(side("b", others), ["b", "fragment"])
     partial = partial.select("a", "na", "b", "nb", F.size(F.array_intersect("of_a", "of_b")).alias("common"))
     total = begun.union(partial).groupBy("a", "na", "b", "nb").agg(F.sum("common").alias("common"))
