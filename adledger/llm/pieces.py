@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -58,8 +59,11 @@ class Vocabulary:
         self.code, self.id = code[order], plain[order]
         self.weight = -sharpness * np.log(rank[self.id] + 10)
         self.longest = int(self.size[plain].max())
-        self.used, self.opens = np.zeros((2, 1 << TABLE_BITS), bool)
-        self.used[code >> np.uint64(64 - TABLE_BITS)] = True
+        cell, first_of, count = np.unique(self.code >> np.uint64(64 - TABLE_BITS), return_index=True, return_counts=True)
+        self.entry = np.full(1 << TABLE_BITS, -1, np.int32)  # the first entry of each cell
+        self.entry[cell] = first_of
+        self.crowded = int(count.max())
+        self.opens = np.zeros(1 << TABLE_BITS, bool)
         for n in range(1, self.longest + 1):
             self.opens[first(n, plain[self.size[plain] >= n]) >> np.uint64(64 - TABLE_BITS)] = True
 
@@ -69,12 +73,21 @@ class Vocabulary:
 
     def find(self, code: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """(position in ``code``, entry) of the fingerprints that are pieces."""
-        maybe = np.flatnonzero(self.used[code >> np.uint64(64 - TABLE_BITS)])
-        at = np.minimum(np.searchsorted(self.code, code[maybe]), len(self.code) - 1)
-        fits = self.code[at] == code[maybe]
+        at = self.entry[code >> np.uint64(64 - TABLE_BITS)]
+        maybe = np.flatnonzero(at >= 0)
+        at, code = at[maybe], code[maybe]
+        for _ in range(self.crowded - 1):
+            at = np.minimum(at + (self.code[at] < code), len(self.code) - 1)
+        fits = self.code[at] == code
         return maybe[fits], at[fits]
 
 
+@lru_cache(maxsize=4)
+def _vocabulary(path: str, sharpness: float) -> Vocabulary:
+    """A Python worker keeps its vocabulary from task to task."""
+    return Vocabulary(path, sharpness)
+
+
 def _units(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     """First bytes of the units: rows, and spaces after other characters, cut when too long."""
     space = data == 32
@@ -163,7 +176,10 @@ def _sample(data: np.ndarray, bounds: np.ndarray, key: np.ndarray, vocabulary: V
     live, turn, drawn, owner = np.arange(len(unit)), 0, [], []
     while len(live):
         draw = (mix(seed[live] + np.uint64(turn)) >> np.uint64(11)) * 2.0**-53
-        edge = np.minimum(np.searchsorted(reach, now[live] + draw, side="right"), final[now[live]])
+        edge = final[now[live]]  # the longest piece, often the likeliest
+        aim, back = now[live] + draw, np.arange(len(live))
+        while len(back := back[(edge[back] > 0) & (reach[edge[back] - 1] > aim[back])]):
+            edge[back] -= 1
         drawn.append(piece[edge])
         owner.append(live)
         now[live] = begin[edge]
@@ -175,7 +191,7 @@ def _sample(data: np.ndarray, bounds: np.ndarray, key: np.ndarray, vocabulary: V
 
 def _encoder(path: str, seed: int, sharpness: float):
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        vocabulary = Vocabulary(path, sharpness)
+        vocabulary = _vocabulary(path, sharpness)
         for batch in batches:
             data, offsets = string_buffers(batch["text"])
             key = mix(batch["doc_id"].fill_null(0).to_numpy().view(np.uint64) + mix(np.full(1, seed, np.uint64)))
@@ -202,7 +218,7 @@ def _encoder(path: str, seed: int, sharpness: float):
 
 def _decoder(path: str):
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        vocabulary = Vocabulary(path, 1.0)
+        vocabulary = _vocabulary(path, 1.0)
         for batch in batches:
             ids = batch["pieces"].flatten().to_numpy()
             row = np.repeat(np.arange(len(batch)), batch["pieces"].value_lengths().fill_null(0).to_numpy(zero_copy_only=False))
