@@ -12,6 +12,7 @@ from __future__ import annotations
 import os
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -152,6 +153,12 @@ class WordEncoder:
         return ids, np.bincount(chunk.row, weights=size, minlength=chunk.rows).astype(np.int64)
 
 
+@lru_cache(maxsize=1)
+def _word_encoder(path: str) -> WordEncoder:
+    """A Python worker keeps the words it has encoded from task to task."""
+    return WordEncoder(path)
+
+
 def write_token_ids(docs: DataFrame, tokenizer: str, end_id: int = 1) -> DataFrame:
     """Encode every whole text, add ``end_id`` to each, write the files and return them as a table.
 
@@ -161,7 +168,7 @@ def write_token_ids(docs: DataFrame, tokenizer: str, end_id: int = 1) -> DataFra
     """
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, shard = WordEncoder(tokenizer), TaskContext.get().partitionId()
+        encoder, shard = _word_encoder(tokenizer), TaskContext.get().partitionId()
         for batch in batches:
             for chunk in chunks(batch["text"]):
                 ids, size = encoder.encode(chunk)
