@@ -153,8 +153,8 @@ TABLE_INFO_SCHEMA = T.StructType(
 def table_info(spark: SparkSession, table: str) -> DataFrame:
     """Name, rows, bytes, created and last modified time of a table; no row when absent.
 
-    For a path, rows and bytes come from the data files' own metadata (one
-    row per file, then one total), and ``created`` is NULL because plain
+    Bytes and times come from a listing of the data files, so a table without
+    rows is described too. ``created`` is NULL for a path, because plain
     storage keeps no creation time. A catalog table also reports the time
     its catalog entry was created. Errors other than absence raise.
     """
@@ -165,24 +165,19 @@ def table_info(spark: SparkSession, table: str) -> DataFrame:
         if _is_missing(e):
             return spark.createDataFrame([], TABLE_INFO_SCHEMA)
         raise
-    created = F.lit(None).cast("timestamp")
+    created, location = F.lit(None).cast("timestamp"), table
     if is_catalog:
         described = spark.sql("DESCRIBE TABLE EXTENDED IDENTIFIER(:t)", args={"t": table})
-        rows = described.where(F.col("col_name") == "Created Time")
-        first = rows.first()
-        if first is not None:
-            created = F.to_timestamp(F.lit(first["data_type"][4:]), "MMM dd HH:mm:ss zzz yyyy")  # without the weekday
-    per_file = df.select(
-        F.col("_metadata.file_path").alias("f"),
-        F.col("_metadata.file_size").alias("size"),
-        F.col("_metadata.file_modification_time").alias("mtime"),
-    ).groupBy("f").agg(
-        F.count(F.lit(1)).alias("rows"), F.max("size").alias("size"), F.max("mtime").alias("mtime")
-    )
-    total = per_file.agg(
-        F.coalesce(F.sum("rows"), F.lit(0)).cast("bigint").alias("num_rows"),
-        F.coalesce(F.sum("size"), F.lit(0)).cast("bigint").alias("num_bytes"),
-        F.max("mtime").alias("modified"),
+        facts = {r.col_name: r.data_type for r in described.where("col_name in ('Created Time', 'Location')").collect()}
+        location = facts["Location"]
+        if "Created Time" in facts:
+            created = F.to_timestamp(F.lit(facts["Created Time"][4:]), "MMM dd HH:mm:ss zzz yyyy")  # without the weekday
+    files = spark.read.format("binaryFile").load(location).select("length", "modificationTime")
+    counted = df.agg(F.count(F.lit(1)).alias("rows"))
+    total = counted.unionByName(files, allowMissingColumns=True).agg(
+        F.sum("rows").alias("num_rows"),
+        F.coalesce(F.sum("length"), F.lit(0)).alias("num_bytes"),
+        F.max("modificationTime").alias("modified"),
     )
     return total.select(
         F.lit(table).alias("table_name"), "num_rows", "num_bytes", created.alias("created"), "modified"
