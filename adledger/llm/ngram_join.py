@@ -277,7 +277,12 @@ def similar_documents(docs: DataFrame, size: int = 4, percent: int = 85) -> Data
 
     first = stored(_candidates(heads.withColumn("component", F.col("doc_id")), percent, closest=True), "pairs")
     open_ids = first.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    fragments = stored(_fragment_sets(docs.join(open_ids, "doc_id", "left_semi"), size, rank, pivots), "fragments")
+    # One set per id, or overlaps would count repeatedly; only texts of repeated ids are moved for that.
+    again = signed.groupBy("doc_id").count().where("count > 1")
+    open_docs = docs.join(open_ids, "doc_id", "left_semi")
+    once = open_docs.join(again, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    once = once.union(open_docs.join(again, "doc_id", "left_anti"))
+    fragments = stored(_fragment_sets(once, size, rank, pivots), "fragments")
     linked = stored(_links(first, fragments, percent), "links")
     groups = components(linked).toDF("doc_id", "component")
 

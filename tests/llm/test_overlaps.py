@@ -65,6 +65,15 @@ def test_groups_of_odd_rows(frame):
     ]
 
 
+def test_repeated_rows_do_not_add_to_an_overlap(frame):
+    """A long document that occurs twice stays apart from one that shares half its words."""
+    shared, one, other = (" ".join(f"{x}{i}" for i in range(2500)) for x in "abc")
+    texts = [f"{shared} {one}", f"{shared} {other}", *[one, other] * 3]  # the shared half is the rarest
+    rows = similar_documents(frame([(0, texts[0]), *enumerate(texts)])).collect()
+    expected = brute_groups(texts)
+    assert sorted(map(tuple, rows)) == [expected[0], *expected]
+
+
 def brute_removal(texts, length=13):
     words = [WORD.findall(t or "") for t in texts]
     first = {}
