@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from adledger.llm.words import _BASE, _BASE_INVERSE, _BYTE_CODE, _power_table, mix, string_buffers
 
-UNIT = 256  # longer units are cut at a character once they have so many bytes
+UNIT = 256  # longer units are cut after so many bytes, at the next place that no piece can cross
 CHUNK = 1 << 19
 TABLE_BITS = 20
 
@@ -88,8 +88,23 @@ def _vocabulary(path: str, sharpness: float) -> Vocabulary:
     return Vocabulary(path, sharpness)
 
 
-def _units(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-    """First bytes of the units: rows, and spaces after other characters, cut when too long."""
+def _matches(
+    source: np.ndarray, left: np.ndarray, fits: np.ndarray, sums: np.ndarray, back: np.ndarray, vocabulary: Vocabulary
+) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """(length, where in ``source``, entry) of all pieces that start at ``fits`` and take at most ``left`` bytes."""
+    for n in range(1, vocabulary.longest + 1):
+        fits = fits[left[fits] >= n]
+        code = mix((sums[source[fits] + n] - sums[source[fits]]) * back[source[fits]])
+        some = vocabulary.may_open(code)
+        fits, code = fits[some], code[some]
+        if not len(fits):
+            break
+        at, entry = vocabulary.find(code)
+        yield n, fits[at], entry
+
+
+def _units(data: np.ndarray, bounds: np.ndarray, sums: np.ndarray, back: np.ndarray, vocabulary: Vocabulary) -> np.ndarray:
+    """First bytes of the units: rows, and spaces after other characters; long ones are cut where no piece crosses."""
     space = data == 32
     cut = np.zeros(len(data) + 1, bool)
     cut[1:-1] = space[1:] & ~space[:-1]
@@ -97,8 +112,13 @@ def _units(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     start = np.flatnonzero(cut[:-1])
     size = np.diff(np.append(start, len(data)))
     for s, n in zip(start[size > UNIT].tolist(), size[size > UNIT].tolist()):
-        heads = s + np.flatnonzero((data[s : s + n] & 0xC0) != 0x80)
-        cut[heads[np.searchsorted(heads, np.arange(s + UNIT, s + n, UNIT)) % len(heads)]] = True
+        lead = (data[s : s + n] & 0xC0) != 0x80
+        crossing = np.zeros(n + 1, np.int64)  # changes in the number of pieces that cross each place
+        for length, at, _ in _matches(np.arange(s, s + n), np.arange(n, 0, -1), np.flatnonzero(lead), sums, back, vocabulary):
+            crossing[at + 1] += 1
+            crossing[at + length] -= 1
+        free = s + np.flatnonzero(lead & (np.cumsum(crossing)[:-1] == 0))
+        cut[free[np.searchsorted(free, np.arange(s + UNIT, s + n, UNIT)) % len(free)]] = True
     return np.flatnonzero(cut[:-1])
 
 
@@ -107,11 +127,11 @@ def _sample(data: np.ndarray, bounds: np.ndarray, key: np.ndarray, vocabulary: V
     rows = len(bounds) - 1
     if not len(data):
         return np.zeros(0, np.int64), np.zeros(rows, np.int64)
-    start = _units(data, bounds)
-    size = np.diff(np.append(start, len(data)))
-    row = np.searchsorted(bounds, start, side="right") - 1
     powers, back = _power_table(_BASE, len(data)), _power_table(_BASE_INVERSE, len(data) + 1)
     sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(_BYTE_CODE[data] * powers, dtype=np.uint64)])
+    start = _units(data, bounds, sums, back, vocabulary)
+    size = np.diff(np.append(start, len(data)))
+    row = np.searchsorted(bounds, start, side="right") - 1
     code = mix((sums[start + size] - sums[start]) * back[start])
     _, sample, unit = np.unique(code, return_index=True, return_inverse=True)
 
@@ -125,16 +145,7 @@ def _sample(data: np.ndarray, bounds: np.ndarray, key: np.ndarray, vocabulary: V
     head = np.where(data[source] < 0x80, 1, np.where(data[source] < 0xE0, 2, np.where(data[source] < 0xF0, 3, 4)))
     lead = (data[source] & 0xC0) != 0x80
     bare = lead.copy()  # characters without a piece of their own
-    fits = np.flatnonzero(lead)
-    for n in range(1, vocabulary.longest + 1):
-        fits = fits[left[fits] >= n]
-        code = mix((sums[source[fits] + n] - sums[source[fits]]) * back[source[fits]])
-        some = vocabulary.may_open(code)
-        fits, code = fits[some], code[some]
-        if not len(fits):
-            break
-        at, entry = vocabulary.find(code)
-        at = fits[at]
+    for n, at, entry in _matches(source, left, np.flatnonzero(lead), sums, back, vocabulary):
         bare[at[head[at] == n]] = False
         begin.append(place[at])
         step.append(np.full(len(at), n))
@@ -154,7 +165,7 @@ def _sample(data: np.ndarray, bounds: np.ndarray, key: np.ndarray, vocabulary: V
     # Forward filtering: log-weight of all ways to each place, nearest places of all units first.
     total = np.full(int(first[-1] + length[-1] + 1), -np.inf)
     inner_end = (np.arange(len(total)) - np.repeat(first, length + 1))[end]
-    order = np.argsort(inner_end.astype(np.int16), kind="stable")
+    order = np.argsort(inner_end.astype(np.min_scalar_type(int(length.max()))), kind="stable")
     total[first] = 0
     turns = np.searchsorted(inner_end[order], np.arange(1, int(length.max()) + 2))
     for a, b in zip(turns[:-1], turns[1:]):

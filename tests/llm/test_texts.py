@@ -130,3 +130,14 @@ def test_segmentations_follow_their_probabilities(frame):
     for way, p in chance.items():
         p /= sum(chance.values())
         assert seen[way] / 20000 == pytest.approx(p, abs=5 * (p / 20000) ** 0.5 + 1e-4)
+
+
+def test_long_runs_without_spaces_are_one_lattice(frame):
+    """In a repeating text a piece ends after byte 256 as often as at the same place of another repeat."""
+    model, runs = pieces.model_path(), 2000
+    size = pieces.Vocabulary(model, 1.0).size
+    rows = pieces.encode_texts(frame([(i, "than" * 130) for i in range(runs)]), model).collect()
+    ends = Counter(end for r in rows for end in np.cumsum(size[r.pieces]).tolist())
+    assert ends[256] / runs == pytest.approx(ends[240] / runs, abs=0.06) and ends[256] < 0.95 * runs
+    long = "than" * 20000
+    assert pieces.encode_and_decode(frame([(1, long)]), model).first().text == long
