@@ -30,12 +30,16 @@ def is_numeric_text(c: str | Column) -> Column:
 def count_from_text(c: str | Column) -> Column:
     """Count metric: numeric text rounded half away from zero to a long.
 
-    Going through a decimal keeps ``"12.0"`` and ``"12.5"`` exact before the
-    rounding; text that is not a number gives NULL.
+    Whole numbers are cast as they are. Text with a fraction is rounded by its
+    first decimal, so no digit further on can tip it; only text with an
+    exponent goes through a decimal, of 18 places. Text that is not a number,
+    or too large for a long, gives NULL.
     """
     c = _col(c)
-    dec = c.try_cast("decimal(38,9)")
-    return F.when(is_numeric_text(c), F.round(dec, 0).try_cast("bigint"))
+    whole = F.regexp_extract(c, r"^[+-]?[0-9]+", 0).try_cast("decimal(38,0)")
+    away = F.when(c.rlike(r"^[+-]?[0-9]+\.[5-9]"), F.when(c.startswith("-"), -1).otherwise(1)).otherwise(0)
+    rounded = F.when(c.rlike("[eE]"), F.round(c.try_cast("decimal(38,18)"), 0)).otherwise(whole + away)
+    return F.when(is_numeric_text(c), F.coalesce(c.try_cast("bigint"), rounded.try_cast("bigint")))
 
 
 def double_from_text(c: str | Column) -> Column:

@@ -13,8 +13,9 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from adledger.functions.documents import is_json, with_elements
+from adledger.functions.documents import is_json, nested, with_document, with_elements
 from adledger.functions.metrics import (
     count_from_text,
     double_from_text,
@@ -33,6 +34,9 @@ STATUSES = ["failed", "invalid", "empty", "ok"]
 REJECT_REASONS = ["null_ad_id", "bad_date", "null_campaign", "null_metrics", "bad_metric"]
 
 _EDGES = "data.campaignGroupInsight.records.edges"
+_COUNTED_SCHEMA = T.StructType(
+    [*nested(_EDGES.split("."), T.ArrayType(T.StringType())).fields, T.StructField("errors", T.StringType())]
+)
 
 
 def decode_responses(responses: DataFrame) -> DataFrame:
@@ -41,10 +45,11 @@ def decode_responses(responses: DataFrame) -> DataFrame:
     ``status`` is ``failed`` when the body is NULL or not JSON, ``invalid``
     when the records path is absent or not an array, ``empty`` when it has no
     element, else ``ok``. A top-level ``errors`` member never changes the
-    status; it only sets ``has_errors``. The JSON validity check only runs on
-    bodies whose records path did not decode, so a good body is parsed once.
+    status; it only sets ``has_errors``. Records are counted as texts, not
+    decoded. The JSON validity check only runs on bodies whose records path
+    did not decode, so a good body is parsed once.
     """
-    decoded = with_elements(responses, "body", _EDGES, INSIGHT_RESPONSE_SCHEMA)
+    decoded = with_document(responses, "body", _COUNTED_SCHEMA).withColumn("edges", F.col(f"doc.{_EDGES}"))
     edges = F.col("edges")
     not_json = edges.isNull() & ~is_json("body")
     status = (
@@ -63,7 +68,7 @@ def decode_responses(responses: DataFrame) -> DataFrame:
             "has_errors",
             F.when(F.col("status") != "failed", F.col("doc.errors").isNotNull()),
         )
-        .drop("body")
+        .drop("body", "doc", "edges")
     )
 
 
@@ -79,16 +84,13 @@ def response_status(responses: DataFrame) -> DataFrame:
 def _reject_reason(node: Column) -> Column:
     ad = node["attributes"]["ad"]
     metrics = node["metrics"]
-    bad_metric = F.lit(False)
-    for m in METRICS:
-        v = metrics[m]
-        bad_metric = bad_metric | (v.isNotNull() & ~is_numeric_text(v))
+    bad_metric = F.exists(F.array(*[metrics[m] for m in METRICS]), lambda v: ~is_numeric_text(v))
     return (
         F.when(ad["id"].isNull(), "null_ad_id")
         .when(parse_iso_date(node["attributes"]["date"]).isNull(), "bad_date")
         .when(ad["campaign"].isNull() | ad["campaign"]["campaignGroup"].isNull(), "null_campaign")
         .when(metrics.isNull(), "null_metrics")
-        .when(bad_metric, "bad_metric")
+        .when(F.coalesce(bad_metric, F.lit(False)), "bad_metric")
     )
 
 
@@ -123,15 +125,20 @@ def _typed_columns(node: Column) -> list[Column]:
 RESPONSE_IDENTITY = ["request_id", "run_id", "fetched_at", "date_from", "date_to"]
 
 
-def typed_records(ok_responses: DataFrame) -> DataFrame:
-    """Explode decoded ok responses into typed records with their reject reason.
+def typed_records(responses: DataFrame) -> DataFrame:
+    """Decode responses and explode them into typed records with their reject reason.
 
     Columns: the response identity, ``position``, ``reason`` (NULL for a valid
     record), the 19 typed fact columns, the owning advertiser, the first
     campaign goal, and ``in_window`` (date within the request's window).
     Runs row by row, without a shuffle.
+
+    The outer explode keeps Spark from adding a filter on ``edges`` below it, which would
+    decode the body again; responses without records go afterwards, by their NULL position.
     """
-    exploded = ok_responses.select(*RESPONSE_IDENTITY, F.posexplode("edges").alias("position", "edge"))
+    decoded = with_elements(responses, "body", _EDGES, INSIGHT_RESPONSE_SCHEMA)
+    exploded = decoded.select(*RESPONSE_IDENTITY, F.posexplode_outer("edges").alias("position", "edge"))
+    exploded = exploded.where(F.col("position").isNotNull())
     node = F.col("edge.node")
     typed = exploded.select(
         *RESPONSE_IDENTITY,
@@ -143,18 +150,26 @@ def typed_records(ok_responses: DataFrame) -> DataFrame:
     return typed.withColumn("in_window", F.coalesce(in_window, F.lit(False)))
 
 
-def ok_responses(responses: DataFrame) -> DataFrame:
-    """Decoded responses that hold at least one record."""
-    return with_elements(responses, "body", _EDGES, INSIGHT_RESPONSE_SCHEMA).where(F.size("edges") > 0)
+MANY_REPEATS = 10_000  # repeated request ids, from which on copies are found among the records
 
 
 def records(responses: DataFrame) -> DataFrame:
     """Every record of every ok response, once per (request_id, position).
 
-    Decoding, exploding and typing run without a shuffle; the only exchange is
-    the removal of copies of a landed file, after rows are already typed.
+    Copies of a landed file are rare. Their request ids are found first, from that column alone, and only
+    the responses with such an id pass through an exchange, before they are decoded. If there are too many
+    ids for a filter, all typed records are exchanged instead, with the same result.
     """
-    return typed_records(ok_responses(responses)).dropDuplicates(["request_id", "position"])
+    repeated = responses.groupBy("request_id").count().where("count > 1").select("request_id")
+    ids = [r.request_id for r in repeated.limit(MANY_REPEATS + 1).collect()]
+    if len(ids) > MANY_REPEATS:
+        return typed_records(responses).dropDuplicates(["request_id", "position"])
+    if ids:
+        unnamed = F.col("request_id").isNull() & F.lit(None in ids)
+        copied = F.coalesce(unnamed | F.col("request_id").isin([i for i in ids if i is not None]), F.lit(False))
+        copies = responses.where(copied).dropDuplicates(["request_id"])
+        responses = responses.where(~copied).unionByName(copies)
+    return typed_records(responses)
 
 
 def record_rejects(responses: DataFrame) -> DataFrame:

@@ -21,7 +21,6 @@ from pyspark.sql import types as T
 from adledger.operators.responses import (
     RESPONSES_CTE_SQL,
     decode_responses,
-    ok_responses,
     records,
     typed_records,
 )
@@ -159,10 +158,10 @@ def records_sink_stream(
     ``_batch`` partition with an overwrite, so a batch re-run after a failure
     replaces its own output instead of adding to it.
     """
-    responses = ok_responses(landing).dropDuplicates(["request_id"])
-    recs = typed_records(responses)
+    recs = typed_records(landing.dropDuplicates(["request_id"]))
 
     def apply(batch: DataFrame, epoch: int) -> None:
+        batch = batch.persist()  # read twice: rejects, then facts
         _quarantine(batch, quarantine_path, epoch)
         out = batch.where(F.col("reason").isNull() & F.col("in_window")).select(
             "request_id",
@@ -180,6 +179,7 @@ def records_sink_stream(
             .partitionBy("_batch")
             .parquet(sink_path)
         )
+        batch.unpersist()
 
     _run(recs, apply, checkpoint)
 

@@ -25,7 +25,7 @@ def test_status_of_odd_bodies(spark):
     newline = json.loads(good)
     newline["data"]["campaignGroupInsight"]["records"]["edges"][0]["node"]["metrics"]["clicks"] = "12\n"
     cases = {
-        good: ("ok", 1), good + " tail": ("failed", None), f"{good},{good}": ("failed", None), good + good: ("failed", None),
+        good: ("ok", 1), f"{good}],[{good}": ("failed", None), f"{good}]": ("failed", None), good + " tail": ("failed", None), f"{good},{good}": ("failed", None), good + good: ("failed", None),
         good.replace('"', "'"): ("failed", None), body([RECORD, "x", None]): ("ok", 3), body([]): ("empty", 0), body("x"): ("invalid", None),
         "null": ("invalid", None), "5": ("invalid", None), "{}": ("invalid", None), "": ("failed", None), "<html>": ("failed", None),
         good[:-3]: ("failed", None), json.dumps(newline): ("ok", 1),
@@ -34,7 +34,22 @@ def test_status_of_odd_bodies(spark):
     got = {r.request_id: (r.status, r.record_count) for r in responses.response_status(df).collect()}
     assert got == {f"r{i}": want for i, want in enumerate([*cases.values(), ("failed", None)])}
     rejects = {(r.request_id, r.position, r.reason) for r in responses.record_rejects(df).collect()}
-    assert rejects == {("r5", 1, "null_ad_id"), ("r5", 2, "null_ad_id"), ("r14", 0, "bad_metric")}
+    assert rejects == {("r7", 1, "null_ad_id"), ("r7", 2, "null_ad_id"), ("r16", 0, "bad_metric")}
+
+
+def test_text_that_holds_a_record_is_no_record(spark):
+    df = landed(spark, [body([RECORD, json.dumps(RECORD)]), body([RECORD, RECORD])])
+    assert {(r.request_id, r.position, r.reason) for r in responses.record_rejects(df).collect()} == {("r0", 1, "null_ad_id")}
+    assert {(r.request_id, r.position) for r in responses.flatten_records(df).collect()} == {("r0", 0), ("r1", 0), ("r1", 1)}
+
+
+def test_copies_of_a_response_count_once(spark, monkeypatch):
+    df = landed(spark, [body([RECORD, RECORD]), body([RECORD]), None, None])
+    df = df.unionByName(df.where("request_id in ('r0', 'r3')")).unionByName(df.where("request_id = 'r0'"))
+    want = [("r0", 0), ("r0", 1), ("r1", 0)]
+    assert sorted((r.request_id, r.position) for r in responses.records(df).collect()) == want
+    monkeypatch.setattr(responses, "MANY_REPEATS", 1)
+    assert sorted((r.request_id, r.position) for r in responses.records(df).collect()) == want
 
 
 def test_roster_keeps_good_elements(spark):

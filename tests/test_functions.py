@@ -14,11 +14,11 @@ def one_column(spark, values, kind="string"):
 
 
 def test_count_and_double_from_text(spark):
-    values = ["12", "12.0", "12.5", "-12.5", "1e3", " 12", "n/a", "NaN", "1d", None, "9" * 30]
+    values = ["12", "12.0", "12.5", "-12.5", "1e3", " 12", "n/a", "NaN", "1d", None, "9" * 30, "0.4999999999", "-0.5", "7." + "4" * 40]
     rows = one_column(spark, values).select(
         metrics.count_from_text("v").alias("n"), metrics.double_from_text("v").alias("d")
     ).collect()
-    assert [r["n"] for r in rows] == [12, 12, 13, -13, 1000, None, None, None, None, None, None]
+    assert [r["n"] for r in rows] == [12, 12, 13, -13, 1000, None, None, None, None, None, None, 0, -1, 7]
     assert [r["d"] for r in rows][:5] == [12.0, 12.0, 12.5, -12.5, 1000.0]
     assert [r["d"] for r in rows][5:10] == [None] * 5
 
