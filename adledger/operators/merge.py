@@ -205,6 +205,64 @@ def restatement_by_lag(source: DataFrame, target: DataFrame, as_of=None) -> Data
     )
 
 
+SETTLING = {"clicks": "clicks", "clickConversions": "conversions", "cost": "cost_cents"}
+
+
+def settled_forecast(source: DataFrame, target: DataFrame) -> DataFrame:
+    """Where each date of a pull will settle, judged by how much the pull restates dates of each age.
+
+    ``target`` holds the values of the day before the pull. A date of lag k-1 is expected to grow, metric by
+    metric, as the dates of lag k have just grown, then as those of lag k+1, up to the oldest lag of the pull.
+    Everything is summed to one row per date before the factors are multiplied.
+    """
+    both = {c: F.col(f"old_{c}").isNotNull() & F.col(f"new_{c}").isNotNull() for c in SETTLING}
+    sums = _pairs(source, target).groupBy("date").agg(
+        *[F.sum(F.when(both[c], F.col(f"{side}_{c}"))).alias(f"{side}_{c}") for c in SETTLING for side in ("old", "new")]
+    )
+    growth = sums.select(
+        "date", *[F.coalesce(F.try_divide(f"new_{c}", f"old_{c}"), F.lit(1.0)).alias(f"growth_{c}") for c in SETTLING]
+    )
+    dated = source.where(F.col("date").isNotNull())
+    reported = dated.groupBy("date").agg(*[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in SETTLING])
+    older = Window.orderBy("date").rowsBetween(Window.unboundedPreceding, -1)  # one row per date of the pull
+
+    def factor(c: str) -> Column:
+        return F.coalesce(F.product(F.coalesce(f"growth_{c}", F.lit(1.0))).over(older), F.lit(1.0))
+
+    return reported.join(growth, "date", "left").select(
+        "date",
+        F.datediff(F.max("date").over(Window.partitionBy()), "date").alias("lag"),
+        *[F.col(c).alias(f"reported_{name}") for c, name in SETTLING.items()],
+        *[(F.col(c) * factor(c)).alias(f"settled_{name}") for c, name in SETTLING.items()],
+    )
+
+
+def _settled_sql() -> str:
+    growth = ", ".join(
+        f"COALESCE(SUM(s.{c}) FILTER (h.{c} IS NOT NULL) / NULLIF(CAST(SUM(h.{c}) FILTER (s.{c} IS NOT NULL) AS DOUBLE), 0), 1) AS g_{c}"
+        for c in SETTLING
+    )
+    settled = ", ".join(
+        f"r.{c} * COALESCE((SELECT PRODUCT(g_{c}) FROM growth g WHERE g.date < r.date), 1) AS settled_{name}"
+        for c, name in SETTLING.items()
+    )
+    return f"""
+WITH growth AS (
+  SELECT s.date, {growth} FROM ad_staging s JOIN ad_history h ON h.ad_id = s.ad_id AND h.date = s.date GROUP BY s.date
+), r AS (
+  SELECT date, {', '.join(f'COALESCE(SUM({c}), 0) AS {c}' for c in SETTLING)} FROM ad_staging
+  WHERE date IS NOT NULL GROUP BY date
+)
+SELECT date, CAST((SELECT MAX(date) FROM r) - date AS INTEGER) AS lag,
+  CAST(clicks AS BIGINT) AS reported_clicks, CAST(clickConversions AS BIGINT) AS reported_conversions,
+  cost AS reported_cost_cents, {settled}
+FROM r
+"""
+
+
+# Correlated by date: the growth of all older dates of the pull, multiplied.
+SETTLED_FORECAST_SQL = _settled_sql()
+
 _FACT_LIST = ", ".join(FACT_COLUMNS)
 _KEYED_SQL = "ad_id IS NOT NULL AND date IS NOT NULL"
 

@@ -66,7 +66,8 @@ def advertiser_dimension(pages: DataFrame) -> DataFrame:
     )
 
 
-def _listed_ids(pages: DataFrame) -> DataFrame:
+def listed_ids(pages: DataFrame) -> DataFrame:
+    """The advertisers that each run's roster lists, each once."""
     return (
         advertiser_roster(pages)
         .where(F.col("advertiser_id").isNotNull())
@@ -83,7 +84,7 @@ def roster_changes(pages: DataFrame) -> DataFrame:
     join on (run_id, advertiser_id).
     """
     roster = advertiser_roster(pages)
-    ids = _listed_ids(pages)
+    ids = listed_ids(pages)
     runs = roster.select("run_id").distinct()
     pairs = runs.select(
         "run_id", F.lag("run_id").over(Window.orderBy("run_id")).alias("previous_run_id")
@@ -131,7 +132,7 @@ def roster_coverage_gap(pages: DataFrame, responses: DataFrame) -> DataFrame:
     names = F.lit(None).cast("string")
     for status, r in _STATUS_RANK.items():
         names = F.when(F.col("best") == r, F.lit(status)).otherwise(names)
-    gaps = _listed_ids(pages).join(best, ["run_id", "advertiser_id"], "left")
+    gaps = listed_ids(pages).join(best, ["run_id", "advertiser_id"], "left")
     return gaps.where(F.col("best").isNull() | (F.col("best") > 0)).select(
         "run_id",
         "advertiser_id",
@@ -146,7 +147,7 @@ def advertiser_filter(responses: DataFrame, pages: DataFrame, run_id: int) -> Da
     the semi join into a broadcast when that side proves small at run time.
     """
     candidates = stage_candidates(responses.where(F.col("run_id") == run_id))
-    listed = _listed_ids(pages.where(F.col("run_id") == run_id)).select("advertiser_id")
+    listed = listed_ids(pages.where(F.col("run_id") == run_id)).select("advertiser_id")
     return candidates.join(listed, "advertiser_id", "left_semi").select(
         "run_id", *FACT_DATA_COLUMNS, "advertiser_id"
     )

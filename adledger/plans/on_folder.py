@@ -14,10 +14,12 @@ import warnings
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from adledger.operators import merge, quality, reports, responses as resp, restatements, roster as rost, sketches, trends
-from adledger.plans import sync
+from adledger.functions.metrics import lookback_bounds
+from adledger.operators import (
+    gaps, merge, pull_modes, quality, reports, responses as resp, restatements, roster as rost, sketches, trends, versions,
+)
+from adledger.plans import lookback, named_tables, sync
 from adledger.schema import DEFAULT_SOURCE
 from adledger.session import new_work_dir
 from adledger.sources import tables
@@ -45,6 +47,11 @@ def roster(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_roster_pages(spark, table_path(data_dir, "roster_pages"))
 
 
+def pulled(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """The responses of one of the tables that hold runs extracted both ways."""
+    return read_insight_responses(spark, table_path(data_dir, name))
+
+
 def next_run(spark: SparkSession, data_dir: str) -> int:
     """The first landed run after the stored tables: the next run a scheduled sync stages."""
     return responses(spark, data_dir).agg(F.min("run_id")).first()[0]
@@ -330,18 +337,39 @@ def incremental_sync(spark: SparkSession, data_dir: str) -> DataFrame:
     return _with_changes(spark, others, history_path)
 
 
-def http_sync_trigger(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One incremental sync of the next run, answered with its one-row summary."""
-    work = new_work_dir(spark, "http_sync_trigger")
-    run = next_run(spark, data_dir)
-    window = _asked_window(responses(spark, data_dir).where(F.col("run_id") == run))
-    history_path, _ = open_history(spark, data_dir, work, window)
-    return sync.http_sync_trigger(
-        spark, responses(spark, data_dir), run,
-        staging_path=f"{work}/ad_staging", history_path=history_path,
-        loaded_at=run_loaded_at(spark, data_dir, run), quarantine_path=f"{work}/quarantine",
-        run_log_path=f"{work}/run_log", work_dir=f"{work}/work",
+def lookback_sync(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pull the 31 days up to the last landed one, stage them and merge them; return history.
+
+    The pull is answered from the landed bulk responses and their runs' rosters.
+    """
+    work = new_work_dir(spark, "lookback_sync")
+    landed = pulled(spark, data_dir, "pull_bulk")
+    as_of = landed.agg(F.max("date_to")).first()[0]
+    window = spark.createDataFrame([lookback_bounds(as_of)], "date_from date, date_to date")
+    history_path, others = open_history(spark, data_dir, work, window)
+    pages = read_roster_pages(spark, table_path(data_dir, "pull_roster"))
+    lookback.lookback_sync(
+        spark, lookback.landed_source(pages, landed), f"{work}/ad_staging", history_path, as_of,
+        quarantine_path=f"{work}/quarantine", work_dir=f"{work}/work",
     )
+    return _with_changes(spark, others, history_path)
+
+
+def http_sync_trigger(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One incremental sync of the next run, answered with its one-row summary, whatever goes wrong."""
+
+    def job() -> sync.SyncOutcome:
+        work = new_work_dir(spark, "http_sync_trigger")
+        run = next_run(spark, data_dir)
+        window = _asked_window(responses(spark, data_dir).where(F.col("run_id") == run))
+        history_path, _ = open_history(spark, data_dir, work, window)
+        return sync.incremental_sync(
+            spark, responses(spark, data_dir), run, f"{work}/ad_staging", history_path,
+            run_loaded_at(spark, data_dir, run), DEFAULT_SOURCE, f"{work}/quarantine", f"{work}/run_log",
+            f"{work}/work", raise_errors=False,
+        )
+
+    return sync.answered(spark, job)
 
 
 def upsert_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -379,34 +407,66 @@ def replay_runs(spark: SparkSession, data_dir: str) -> DataFrame:
 def cli_sync_and_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The command-line run: sync the next run, then describe history and report on staging.
 
-    Returns one row: the sync outcome, the history table's description, and
-    the coverage of the new staging table.
+    Returns one row: the sync outcome, ``history`` and ``staging`` with the coverage of each table after the
+    run, and ``summary`` with the top campaign-days of staging. A run that staged nothing reports a staging
+    table without rows.
     """
     work = new_work_dir(spark, "cli_sync_and_report")
-    history_path = stored_history_copy(spark, data_dir, work)
     staging_path = f"{work}/ad_staging"
     run = next_run(spark, data_dir)
+    window = _asked_window(responses(spark, data_dir).where(F.col("run_id") == run))
+    history_path, others = open_history(spark, data_dir, work, window)
     outcome = sync.incremental_sync(
         spark, responses(spark, data_dir), run, staging_path, history_path,
         run_loaded_at(spark, data_dir, run), DEFAULT_SOURCE, f"{work}/quarantine", f"{work}/run_log",
         f"{work}/work", raise_errors=False,
     )
-    summary = sync.outcome_frame(spark, outcome).drop("message", "execution_seconds")
-    info = tables.table_info(spark, history_path).drop("table_name", "created")
-    coverage = reports.coverage_profile(tables.read_table(spark, staging_path))
-    return _side_by_side(summary, info, coverage)
+    empty = spark.createDataFrame([], tables.FACT_SCHEMA)
+    staged = tables.read_table(spark, staging_path) if outcome.records_synced else empty
+    return sync.outcome_report(spark, outcome, _with_changes(spark, others, history_path), staged)
 
 
-def _side_by_side(*frames: DataFrame) -> DataFrame:
-    """Concatenate one-row frames column-wise (each is collected as one small row)."""
-    row: dict = {}
-    fields = []
-    for f in frames:
-        first = f.first()
-        for field in f.schema.fields:
-            fields.append(field)
-            row[field.name] = first[field.name] if first is not None else None
-    return f.sparkSession.createDataFrame([tuple(row[x.name] for x in fields)], T.StructType(fields))
+def _as_table(df: DataFrame, work: str, name: str) -> str:
+    """Store rows as a catalog table under the work folder; returns its name, new in every call."""
+    table = f"{name}_{work.rsplit('-', 1)[-1]}"
+    tables.table_load(df, table, mode="errorifexists", path=f"{work}/{table}")
+    return table
+
+
+def merge_named_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge the stored history into a new table name, then the stored staging into that table; return it."""
+    work = new_work_dir(spark, "merge_named_tables")
+    first = _as_table(history(spark, data_dir), work, "ad_history")
+    second = _as_table(staging(spark, data_dir), work, "ad_staging")
+    target = f"ad_merged_{work.rsplit('-', 1)[-1]}"
+    for source in (first, second):
+        named_tables.merge_tables(spark, source, target, f"{work}/tables", f"{work}/merge_log")
+    return spark.table(target)
+
+
+def repair_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Repair a copy of the stored history, and return it with each fact once."""
+    work = new_work_dir(spark, "repair_history")
+    table = _as_table(history(spark, data_dir), work, "ad_history")
+    named_tables.repair_history(spark, table, f"{work}/quarantine", f"{work}/tables")
+    return spark.table(table)
+
+
+def campaign_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return versions.campaign_versions(history(spark, data_dir))
+
+
+def refetch_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    return gaps.refetch_plan(responses(spark, data_dir))
+
+
+def bulk_vs_per_advertiser(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The runs that were extracted both ways, compared record by record."""
+    return pull_modes.compare_pulls(pulled(spark, data_dir, "pull_bulk"), pulled(spark, data_dir, "pull_single"))
+
+
+def settled_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    return merge.settled_forecast(staging(spark, data_dir), history(spark, data_dir))
 
 
 def upsert_matched(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -456,6 +516,22 @@ def sync_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return _with_changes(spark, others, history_path)
 
 
+def stream_latency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each micro-batch of the history stream took in, merged and cost.
+
+    The stored responses are first laid out as landing files, one for each run; the stream takes four at a time.
+    """
+    work = new_work_dir(spark, "stream_latency")
+    landed = responses(spark, data_dir)
+    landed.repartitionByRange("run_id").write.partitionBy("run_id").parquet(f"{work}/landing")
+    history_path, _ = open_history(spark, data_dir, work, _asked_window(landed))
+    batches = streams.sync_stream(
+        spark, streams.landing_stream(spark, f"{work}/landing", max_files_per_trigger=4), history_path,
+        f"{work}/checkpoint", f"{work}/work", f"{work}/quarantine",
+    )
+    return streams.latency(spark, batches)
+
+
 def stream_records_sink(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the landing folder into an append-only fact folder; return its content."""
     work = new_work_dir(spark, "stream_records_sink")

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import datetime as dt
 import time
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -19,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from adledger.operators.merge import CONFLICT, OUTCOME, UPSERT_HISTORY_SQL, plan_newest, plan_upsert
+from adledger.operators.reports import coverage_profile, performance_summary
 from adledger.operators.responses import records
 from adledger.operators.restatements import CANDIDATES_CTE_SQL
 from adledger.schema import DEFAULT_SOURCE, FACT_COLUMNS, FACT_DATA_COLUMNS, FACT_SCHEMA
@@ -80,12 +82,30 @@ def stage_run(
     record nothing is written to staging, so the previous staging table stays.
     """
     work_dir = work_dir or new_work_dir(spark, "stage")
+    landed = records(responses.where(F.col("run_id") == F.lit(run_id)))
+    counts = stage_records(spark, landed, [run_id], staging_path, loaded_at, source, quarantine_path, work_dir)
+    return StageResult(run_id, *counts)
+
+
+def stage_records(
+    spark: SparkSession,
+    landed: DataFrame,
+    run_ids: list[int],
+    staging_path: str,
+    loaded_at: dt.datetime,
+    source: str,
+    quarantine_path: str | None,
+    work_dir: str,
+) -> tuple[int, int]:
+    """Stage decoded records; returns how many were staged and how many rejected.
+
+    The quarantine of each run is replaced even when the run has no reject any more.
+    """
     parsed_path = f"{work_dir}/records"
     valid = F.col("reason").isNull() & F.col("in_window")
-    obs = Observation(f"stage_{run_id}")
-    recs = records(responses.where(F.col("run_id") == F.lit(run_id)))
+    obs = Observation("stage")
     (
-        recs.observe(
+        landed.observe(
             obs,
             F.count_if(valid).alias("records"),
             F.count_if(F.col("reason").isNotNull()).alias("rejected"),
@@ -93,21 +113,16 @@ def stage_run(
         .write.mode("overwrite")
         .parquet(parsed_path)
     )
-    metrics = obs.get
-    result = StageResult(run_id, int(metrics["records"]), int(metrics["rejected"]))
+    staged, rejected = int(obs.get["records"]), int(obs.get["rejected"])
     parsed = spark.read.parquet(parsed_path)
-    if quarantine_path and result.rejected:
-        (
-            parsed.where(F.col("reason").isNotNull())
-            .select("request_id", "position", "reason", "run_id")
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("run_id")
-            .parquet(quarantine_path)
-        )
-    if result.records:
+    if quarantine_path:
+        for run_id in run_ids:
+            of_run = F.col("reason").isNotNull() & (F.col("run_id") == F.lit(run_id))
+            rejects = parsed.where(of_run).select("request_id", "position", "reason")
+            rejects.write.mode("overwrite").parquet(f"{quarantine_path}/run_id={run_id}")
+    if staged:
         replace_table(stamp(parsed.where(valid), loaded_at, source), staging_path)
-    return result
+    return staged, rejected
 
 
 def _touched(spark: SparkSession, source: DataFrame, history_path: str) -> DataFrame:
@@ -195,6 +210,15 @@ def merge_newest(
     return result
 
 
+def merge_or_create(spark: SparkSession, staging_path: str, history_path: str, work_dir: str) -> MergeResult:
+    """Merge staging into history, or create history from it when there is none."""
+    staging = read_table(spark, staging_path)
+    if table_exists(spark, history_path):
+        return upsert_history(spark, staging, history_path, work_dir)
+    history_bootstrap(staging, history_path)
+    return MergeResult(0, staging.count(), 0)
+
+
 def history_bootstrap(staging: DataFrame, history_path: str) -> None:
     """Create history as a full copy of staging; refuses to overwrite an existing table."""
     create_history(staging, history_path)
@@ -241,6 +265,17 @@ def outcome_frame(spark: SparkSession, outcome: SyncOutcome) -> DataFrame:
     return spark.createDataFrame([row], SYNC_OUTCOME_SCHEMA)
 
 
+def outcome_report(spark: SparkSession, outcome: SyncOutcome, history: DataFrame, staging: DataFrame) -> DataFrame:
+    """A sync's outcome in one row, with the coverage of both tables and the top campaign-days of staging."""
+    top = performance_summary(staging).select(F.struct("*").alias("day"))
+    return outcome_frame(spark, outcome).select(
+        "*",
+        coverage_profile(history).select(F.struct("*")).scalar().alias("history"),
+        coverage_profile(staging).select(F.struct("*")).scalar().alias("staging"),
+        top.agg(F.collect_list("day")).scalar().alias("summary"),
+    )
+
+
 def run_window(responses: DataFrame, run_id: int) -> tuple[dt.date | None, dt.date | None]:
     """Least date_from and greatest date_to among a run's landed rows."""
     r = (
@@ -285,13 +320,8 @@ def incremental_sync(
         if synced == 0:
             message = "no rows staged; staging and history unchanged"
         else:
-            staging = read_table(spark, staging_path)
-            if table_exists(spark, history_path):
-                r = upsert_history(spark, staging, history_path, f"{work_dir}/merge")
-                message = f"merged: {r.updated} updated, {r.inserted} inserted, {r.kept} kept"
-            else:
-                history_bootstrap(staging, history_path)
-                message = f"history created with {synced} rows"
+            r = merge_or_create(spark, staging_path, history_path, f"{work_dir}/merge")
+            message = f"merged: {r.updated} updated, {r.inserted} inserted, {r.kept} kept"
             merged = True
     except Exception as e:
         status, message, error = "error", f"{type(e).__name__}: {e}", e
@@ -306,9 +336,20 @@ def incremental_sync(
     return outcome
 
 
+def answered(spark: SparkSession, job: Callable[[], SyncOutcome]) -> DataFrame:
+    """The outcome of a sync job as one row; an error anywhere in the job becomes a row that reports it."""
+    started = time.monotonic()
+    try:
+        outcome = job()
+    except Exception as e:
+        message = f"{type(e).__name__}: {e}"
+        outcome = SyncOutcome("error", message, 0, False, None, None, None, time.monotonic() - started)
+    return outcome_frame(spark, outcome)
+
+
 def http_sync_trigger(spark: SparkSession, responses: DataFrame, run_id: int, **kwargs) -> DataFrame:
     """One incremental sync on request, answered with a one-row run summary; never raises."""
-    return outcome_frame(spark, incremental_sync(spark, responses, run_id, raise_errors=False, **kwargs))
+    return answered(spark, lambda: incremental_sync(spark, responses, run_id, raise_errors=False, **kwargs))
 
 
 PROGRESS_SCHEMA = T.StructType(

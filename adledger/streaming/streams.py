@@ -14,6 +14,8 @@ Spark's streaming state (the ids seen so far), not a scan of the output.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -35,6 +37,7 @@ from adledger.schema import (
 )
 from adledger.sources.tables import overwrite_dates, read_dates
 
+LANDED_FILE = "_landed_file"
 NEWEST = ["fetched_at", "request_id", "position"]
 RECORD_SINK_COLUMNS = ["request_id", "position", "run_id", *FACT_DATA_COLUMNS, "_loaded_at", "_source", "advertiser_id"]
 RECORD_SINK_SCHEMA = T.StructType(
@@ -59,7 +62,11 @@ def landing_stream(
     return reader.parquet(landing_dir)
 
 
-def _run(stream: DataFrame, handler, checkpoint: str, output_mode: str = "append") -> None:
+def _run(stream: DataFrame, handler, checkpoint: str, output_mode: str = "append") -> dict[int, dict]:
+    """Run the stream over everything that has landed; returns the progress event of each micro-batch.
+
+    A query keeps only its latest events, so they are gathered while it runs.
+    """
     query = (
         stream.writeStream.outputMode(output_mode)
         .foreachBatch(handler)
@@ -67,9 +74,16 @@ def _run(stream: DataFrame, handler, checkpoint: str, output_mode: str = "append
         .trigger(availableNow=True)
         .start()
     )
-    query.awaitTermination()
+    events: dict[int, dict] = {}
+    ended = False
+    while not ended:
+        ended = query.awaitTermination(1)
+        for event in query.recentProgress:
+            if "addBatch" in event.durationMs:  # a trigger that found nothing has no batch
+                events[event.batchId] = {"started_at": event.timestamp, "milliseconds": dict(event.durationMs)}
     if query.exception() is not None:
         raise query.exception()
+    return events
 
 
 def _quarantine(batch_records: DataFrame, path: str | None, epoch: int) -> None:
@@ -94,7 +108,7 @@ def sync_stream(
     quarantine_path: str | None = None,
     source: str = DEFAULT_SOURCE,
     state_path: str | None = None,
-) -> None:
+) -> list[dict]:
     """Keep history current from the landing stream; the newest restatement of each ad-day wins.
 
     Per micro-batch: decode, quarantine rejects, and keep the newest valid
@@ -104,11 +118,17 @@ def sync_stream(
     and only versions that win there are applied to history, stamped with
     their fetched_at, unless a stored row is newer. The state table makes
     ties between batches resolve by the full order, not by arrival.
+
+    Returns what each micro-batch took in and merged, and its progress event, for ``latency``.
     """
     state_path = state_path or f"{work_dir}/latest"
+    taken: dict[int, dict] = {}
 
     def apply(batch: DataFrame, epoch: int) -> None:
         batch_dir = f"{work_dir}/batch-{epoch}"
+        taken[epoch] = batch.agg(
+            F.count_distinct(LANDED_FILE).alias("files"), F.count_distinct("request_id").alias("responses")
+        ).first().asDict()
         records(batch).write.mode("overwrite").parquet(f"{batch_dir}/records")
         recs = spark.read.parquet(f"{batch_dir}/records")
         _quarantine(recs, quarantine_path, epoch)
@@ -122,9 +142,34 @@ def sync_stream(
         dates = [r["date"] for r in winners.select("date").distinct().collect()]
         held = read_dates(spark, state_path, dates, schema=_state_schema(spark, state_path))
         effective = winners.join(held.select("ad_id", "date", *NEWEST), ["ad_id", "date", *NEWEST], "left_semi")
-        merge_newest(spark, effective.select(*FACT_COLUMNS), history_path, ["_loaded_at"], f"{batch_dir}/merge")
+        merged = merge_newest(spark, effective.select(*FACT_COLUMNS), history_path, ["_loaded_at"], f"{batch_dir}/merge")
+        taken[epoch] |= {"updated_rows": merged.updated, "inserted_rows": merged.inserted}
 
-    _run(landing, apply, checkpoint)
+    events = _run(landing.select("*", F.col("_metadata.file_path").alias(LANDED_FILE)), apply, checkpoint)
+    return [{"batch_id": epoch, **events[epoch], **taken.get(epoch, {})} for epoch in sorted(events)]
+
+
+LATENCY_SCHEMA = (
+    "batch_id long, started_at timestamp, files long, responses long, updated_rows long, inserted_rows long, "
+    "planning_seconds double, processing_seconds double, total_seconds double"
+)
+
+
+def latency(spark: SparkSession, batches: list[dict]) -> DataFrame:
+    """One row per micro-batch: files taken, distinct responses decoded, history rows merged, and times.
+
+    ``planning_seconds`` covers finding new files and logging what the batch takes, ``processing_seconds`` the
+    work on the batch.
+    """
+    rows = []
+    for b in batches:
+        spent = b["milliseconds"]
+        rows.append((
+            b["batch_id"], dt.datetime.fromisoformat(b["started_at"]), b.get("files", 0), b.get("responses", 0),
+            b.get("updated_rows", 0), b.get("inserted_rows", 0),
+            (spent["triggerExecution"] - spent["addBatch"]) / 1000, spent["addBatch"] / 1000, spent["triggerExecution"] / 1000,
+        ))
+    return spark.createDataFrame(rows, LATENCY_SCHEMA)
 
 
 def _stamped_winners(cands: DataFrame, source: str) -> DataFrame:

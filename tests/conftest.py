@@ -13,7 +13,9 @@ import pytest
 
 from adledger.session import build_session
 
-TABLES = ["insight_responses", "roster_pages", "ad_history", "ad_staging"]
+TABLES = [
+    "insight_responses", "roster_pages", "ad_history", "ad_staging", "pull_roster", "pull_bulk", "pull_single",
+]
 
 
 @pytest.fixture(scope="session")
