@@ -46,10 +46,16 @@ def _words(batch: pa.RecordBatch) -> Iterator[tuple[int, int, np.ndarray, np.nda
         yield chunk.first, chunk.rows, chunk.fingerprints(), chunk.row
 
 
-def fit_ordinal(x: np.ndarray, grade: np.ndarray, grades: int, steps: int = 400) -> tuple[np.ndarray, np.ndarray]:
-    """(weights, thresholds) of the cumulative-link model with a small ridge, by gradient steps (Adam)."""
-    n, width = x.shape
-    above = np.array([(grade > k).mean() for k in range(grades - 1)])
+def fit_ordinal(
+    x: np.ndarray, grade: np.ndarray, grades: int, steps: int = 400, times: np.ndarray | None = None
+) -> tuple[np.ndarray, np.ndarray]:
+    """(weights, thresholds) of the cumulative-link model with a small ridge, by gradient steps (Adam).
+
+    ``times`` says how often each row counts.
+    """
+    width, times = x.shape[1], np.ones(len(x)) if times is None else times
+    n = times.sum()
+    above = np.array([times[grade > k].sum() / n for k in range(grades - 1)])
     above = np.clip(above, 1 / (n + 2), 1 - 1 / (n + 2))
     start = np.maximum.accumulate(np.log((1 - above) / above) + 1e-3 * np.arange(grades - 1))
     free = np.concatenate([np.zeros(width), start[:1], np.log(np.maximum(np.diff(start), 1e-2))])
@@ -63,7 +69,7 @@ def fit_ordinal(x: np.ndarray, grade: np.ndarray, grades: int, steps: int = 400)
         total = x @ free[:width]
         high, low = _sigmoid(edge[grade + 1] - total), _sigmoid(edge[grade] - total)
         # d log(high - low): each side contributes its own density
-        scale = 1 / np.maximum(high - low, 1e-9)
+        scale = times / np.maximum(high - low, 1e-9)
         up, down = high * (1 - high) * scale, low * (1 - low) * scale
         by_edge = np.bincount(grade + 1, up, grades + 1) - np.bincount(grade, down, grades + 1)
         by_edge = by_edge[1:-1]
@@ -75,46 +81,79 @@ def fit_ordinal(x: np.ndarray, grade: np.ndarray, grades: int, steps: int = 400)
     return free[:width], thresholds(free)
 
 
+def _telling_words(texts: DataFrame, toxic: int, clean: int) -> np.ndarray:
+    """Sorted fingerprints of the words that occur in toxic texts far more often than in clean ones.
+
+    Texts are counted on the executors; only the chosen words reach the driver, at most ``FEATURES``.
+    """
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            marked = batch["toxic"].to_numpy() > 0
+            for first, _, code, row in _words(batch):
+                once = np.unique(np.stack([code, row.astype(np.uint64)]), axis=1)
+                name, which = np.unique(once[0], return_inverse=True)
+                among = np.bincount(which, marked[first + once[1].astype(np.int64)], len(name)).astype(np.int64)
+                columns = [name.view(np.int64), among, np.bincount(which, minlength=len(name)) - among]
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["code", "among", "others"])
+
+    counts = texts.mapInArrow(count, "code long, among long, others long").groupBy("code").agg(
+        ((F.sum("among") + 0.5) / (toxic + 1)).alias("a"), ((F.sum("others") + 0.5) / (clean + 1)).alias("b")
+    )
+    error = F.sqrt(F.expr(f"a * (1 - a) / {toxic} + b * (1 - b) / {clean}"))
+    rated = counts.select("code", "a", "b", ((F.col("a") - F.col("b")) / F.greatest(error, F.lit(1e-9))).alias("clear"))
+    telling = rated.where((F.col("a") > 4 * F.col("b")) & (F.col("clear") > min(CLEAR, toxic**0.5 / 3)))
+    best = telling.orderBy(F.desc("clear"), "code").limit(FEATURES).select("code").toArrow()
+    return np.sort(best["code"].to_numpy().view(np.uint64))
+
+
+def _hits(batch: pa.RecordBatch, names: np.ndarray) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
+    """(first row, rows, row, feature): which of the words in ``names`` occur in each row, each once."""
+    for first, rows, code, row in _words(batch):
+        if not len(names):
+            yield first, rows, row[:0], row[:0]
+            continue
+        at = np.minimum(np.searchsorted(names, code), len(names) - 1)
+        hit = np.unique(np.stack([row[names[at] == code], at[names[at] == code]]), axis=1)
+        yield first, rows, hit[0], hit[1]
+
+
 def fit_toxicity(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> OrdinalModel:
     """Fit on at most ``sample`` labelled documents, chosen by a hash of their id.
 
-    ``labels`` has doc_id and toxic (0 or 1; nulls are ignored). As it has no degrees, a toxic text is
-    graded 1 to 3 by how many different words typical of toxic texts it holds. Without toxic labels the
-    model gives every text a severity near 0.
+    ``labels`` has doc_id and toxic (0 or 1; nulls are ignored). A column ``severity`` gives the grades, from
+    0 for clean texts to 3; without it, a toxic text is graded 1 to 3 by how many different words typical of
+    toxic texts it holds. Without toxic labels the model gives every text a severity near 0.
     """
-    chosen = labels.where("doc_id is not null and toxic is not null").select(F.col("doc_id").cast("long"), F.col("toxic").cast("long"))
+    graded = "severity" in labels.columns
+    severity = F.col("severity" if graded else "toxic").cast("long").alias("severity")
+    chosen = labels.select(F.col("doc_id").cast("long"), F.col("toxic").cast("long"), severity).dropna()
     chosen = chosen.dropDuplicates(["doc_id"]).orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample)  # bounded, so it may be broadcast
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).join(F.broadcast(chosen), "doc_id")
+    toxic, n = texts.agg(F.count_if(F.col("toxic") > 0), F.count("*")).first()
+    if toxic in (0, n):
+        return OrdinalModel(np.zeros(0, np.uint64), np.zeros(0), np.full(GRADES - 1, -40.0 if toxic else 40.0))
+    names = _telling_words(texts.select("text", "toxic"), toxic, n - toxic)
 
     def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for first, rows, code, row in _words(batch):
-                own = [np.unique(x).view(np.int64) for x in np.split(code, np.searchsorted(row, np.arange(1, rows)))]
-                yield pa.RecordBatch.from_arrays([batch["toxic"].slice(first, rows), pa.array(own, pa.list_(pa.int64()))], ["toxic", "words"])
-
-    table = texts.select("text", "toxic").mapInArrow(features, "toxic long, words array<long>").toArrow()
-    toxic = table["toxic"].to_numpy() > 0
-    n = len(toxic)
-    if not toxic.any() or toxic.all():
-        return OrdinalModel(np.zeros(0, np.uint64), np.zeros(0), np.full(GRADES - 1, 40.0 * (1 if not toxic.all() or not n else -1)))
-    words = table["words"].combine_chunks()
-    row = np.repeat(np.arange(n), words.value_lengths().to_numpy())
-    name, which = np.unique(words.flatten().to_numpy().view(np.uint64), return_inverse=True)
-    among = np.bincount(which, toxic[row], len(name)) + 0.5
-    clean = np.bincount(which, ~toxic[row], len(name)) + 0.5
-    a, b = among / (toxic.sum() + 1), clean / ((~toxic).sum() + 1)
-    error = np.sqrt(a * (1 - a) / toxic.sum() + b * (1 - b) / (~toxic).sum())
-    clear = (a - b) / np.maximum(error, 1e-9)
-    keep = np.sort(np.argsort(-np.where(a > 4 * b, clear, 0), kind="stable")[:FEATURES])
-    keep = keep[(clear[keep] > min(CLEAR, np.sqrt(toxic.sum()) / 3)) & (a[keep] > 4 * b[keep])]
-    column = np.full(len(name), -1)
-    column[keep] = np.arange(len(keep))
-    used = column[which] >= 0
-    x = np.zeros((n, len(keep)), np.float32)
-    x[row[used], column[which[used]]] = 1
-    grade = np.where(toxic, np.clip(x.sum(axis=1), 1, GRADES - 1), 0).astype(np.int64)
-    weights, thresholds = fit_ordinal(x, grade, GRADES)
-    return OrdinalModel(name[keep], weights, thresholds)
+            for first, rows, row, feature in _hits(batch, names):
+                offsets = np.searchsorted(row, np.arange(rows + 1)).astype(np.int32)
+                found = pa.ListArray.from_arrays(offsets, pa.array(feature.astype(np.int32)))
+                yield pa.RecordBatch.from_arrays([batch["severity"].slice(first, rows), found], ["severity", "found"])
+
+    # Texts with the same grade and features count as one row with a weight.
+    rows = texts.select("text", "severity").mapInArrow(features, "severity long, found array<int>")
+    rows = rows.groupBy("severity", "found").count().collect()
+    x = np.zeros((len(rows), len(names)), np.float32)
+    for one, r in zip(x, rows):
+        one[r.found] = 1
+    grade = np.array([r.severity for r in rows])
+    if not graded:
+        grade = np.where(grade > 0, np.maximum(x.sum(axis=1), 1), 0)
+    grade = np.clip(grade, 0, GRADES - 1).astype(np.int64)
+    weights, thresholds = fit_ordinal(x, grade, GRADES, times=np.array([r["count"] for r in rows], float))
+    return OrdinalModel(names, weights, thresholds)
 
 
 def grade_toxicity(docs: DataFrame, model: OrdinalModel) -> DataFrame:
@@ -130,11 +169,8 @@ def grade_toxicity(docs: DataFrame, model: OrdinalModel) -> DataFrame:
         names = held.value.features
         for batch in batches:
             total = np.zeros(len(batch))
-            for first, rows, code, row in _words(batch):
-                if len(names):
-                    at = np.minimum(np.searchsorted(names, code), len(names) - 1)
-                    hit = np.unique(np.stack([row[names[at] == code], at[names[at] == code]]), axis=1)
-                    total[first : first + rows] = np.bincount(hit[0], held.value.weights[hit[1]], rows)
+            for first, rows, row, feature in _hits(batch, names):
+                total[first : first + rows] = np.bincount(row, held.value.weights[feature], rows)
             yield batch.append_column("toxic_severity", pa.array(held.value.severity(total)))
 
     text = "text string" if dict(docs.dtypes).get("text") == "string" else None

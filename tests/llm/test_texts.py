@@ -30,6 +30,22 @@ def test_toxicity_on_held_out_labels(corpus):
     assert all(0 <= r.toxic_severity <= 3 for r in rows)
 
 
+def test_severity_follows_given_grades(spark, frame):
+    rng = random.Random(4)
+    insults = {1: ["silly", "dull"], 2: ["nasty", "vile"], 3: ["hateful", "deadly"]}
+
+    def text(grade):
+        words = [f"w{rng.randrange(300)}" for _ in range(40)]
+        return " ".join(words + rng.sample(insults[grade], rng.randint(1, 2)) if grade else words)
+
+    grades = [rng.choice([0, 0, 0, 0, 1, 2, 3]) for _ in range(1500)]
+    docs = frame([(i, text(g)) for i, g in enumerate(grades)])
+    labels = frame([(i, int(g > 0), g) for i, g in enumerate(grades) if i % 3], "doc_id long, toxic int, severity int")
+    rated = toxicity.grade_toxicity(docs, toxicity.fit_toxicity(docs, labels)).collect()
+    means = [np.mean([r.toxic_severity for r in rated if r.doc_id % 3 == 0 and grades[r.doc_id] == g]) for g in range(4)]
+    assert all(abs(mean - grade) < 0.3 for grade, mean in enumerate(means)), means
+
+
 def test_toxicity_of_odd_rows(spark, frame):
     labels = spark.createDataFrame([(1, 1), (2, None), (None, 1)], "doc_id long, toxic int")
     odd = frame([(1, None, 5), (None, "", None), (3, "a " * 5000, 1), (3, "a", 1)], "doc_id long, text string, toxic int")
