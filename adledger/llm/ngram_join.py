@@ -10,7 +10,7 @@
    every fragment and summed, which decides exactly.
 
 Groups of near copies never give all their pairs: the first pass proposes for every document only its
-closest partner on each list. Pairs still open after that, between documents not yet connected, are
+closest partner. Pairs still open after that, between documents not yet connected, are
 then all tested, so that no link between groups is lost.
 """
 
@@ -118,7 +118,7 @@ def _list_pairs(percent: int, closest: bool):
     """A function over rows sorted by list: pairs that sizes and bitmaps allow.
 
     ``closest``: for each row only the most similar earlier one, or the most similar later one if there
-    is none. Otherwise every pair of two components.
+    is none, as its partner. Otherwise every pair of two components.
     """
 
     def scan(rows: pa.Table) -> pa.RecordBatch:
@@ -150,9 +150,12 @@ def _list_pairs(percent: int, closest: bool):
                 better = apart < best[k][own]
                 best[k][own[better]], partner[k][own[better]] = apart[better], other[better]
         if closest:
-            pick = np.where(partner[0] >= 0, partner[0], partner[1])
+            later = partner[0] < 0
+            pick = np.where(later, partner[1], partner[0])
             own = np.flatnonzero(pick >= 0)
-            found = [(own, pick[own])]
+            later, apart, pick = later[own], np.where(later, best[1], best[0])[own], pick[own]
+            columns = [doc[own], later, apart, doc[pick], n[own], n[pick]]
+            return pa.RecordBatch.from_arrays([pa.array(x) for x in columns], ["own", "later", "apart", "partner", "n", "np"])
         a = np.concatenate([x[0] for x in found]) if found else np.zeros(0, np.int64)
         b = np.concatenate([x[1] for x in found]) if found else np.zeros(0, np.int64)
         a, b = np.where(doc[a] < doc[b], a, b), np.where(doc[a] < doc[b], b, a)
@@ -183,7 +186,7 @@ def _list_pairs(percent: int, closest: bool):
 
 def _candidates(heads: DataFrame, percent: int, closest: bool) -> DataFrame:
     """Pairs (a, na, b, nb) of documents on a common list. ``heads``: doc_id, n, bits, head, common, component."""
-    scan = "a long, na long, b long, nb long"
+    scan = "own long, later boolean, apart long, partner long, n long, np long" if closest else "a long, na long, b long, nb long"
     own = ["doc_id", "n", "component", "bits"]
     rows = heads.select(*own, F.explode("head").alias("token"), F.lit(0).alias("block"), F.lit(-1).alias("side"))
     found = (
@@ -203,7 +206,13 @@ def _candidates(heads: DataFrame, percent: int, closest: bool) -> DataFrame:
         dealt.repartition("token", "block").sortWithinPartitions("token", "block", "doc_id")
         .mapInArrow(_list_pairs(percent, closest), scan)
     )
-    return found.union(blocks).distinct()
+    found = found.union(blocks)
+    if closest:  # one partner for each document, over all its lists
+        best = found.groupBy("own").agg(F.min(F.struct("later", "apart", "partner", "n", "np")).alias("best"))
+        first, second = F.struct("own", "best.n"), F.struct(F.col("best.partner").alias("own"), F.col("best.np").alias("n"))
+        found = best.select(F.least(first, second).alias("x"), F.greatest(first, second).alias("y"))
+        found = found.selectExpr("x.own AS a", "x.n AS na", "y.own AS b", "y.n AS nb")
+    return found.distinct()
 
 
 def _links(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:

@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame
 BLOCK_BITS = 16
 DEFAULT_BITS = 28
 FREQUENT = 4096  # a group of fewer rows is handled by one task
+HELD = 1 << 23  # fingerprints that a task gathers before it passes their sketch on
 COARSE = 16  # cells that share one bit of the frequent map
 
 
@@ -39,35 +40,45 @@ def repeated_cells(
     shift, per_block = np.uint64(64 - bits), 1 << BLOCK_BITS
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen = [(k >> shift).astype(np.uint32) for batch in batches for k in keys_of(batch)]
-        cells = np.sort(np.concatenate(seen)) if seen else []
-        if not len(cells):
-            return
+        seen, size = [], 0
+        for keys in (keys for batch in batches for keys in keys_of(batch)):
+            seen.append((keys >> shift).astype(np.uint32))
+            size += len(keys)
+            if size > HELD:
+                yield sketch(np.sort(np.concatenate(seen)))
+                seen, size = [], 0
+        if size:
+            yield sketch(np.sort(np.concatenate(seen)))
+
+    def sketch(cells: np.ndarray) -> pa.RecordBatch:
         block = (cells >> np.uint32(BLOCK_BITS)).astype(np.int32)
         first = np.concatenate([[0], np.flatnonzero(np.diff(block)) + 1])
         low = (cells & np.uint32(per_block - 1)).astype(np.uint16)
         offsets = np.append(first, len(low)).astype(np.int32) * 2
         payload = pa.Array.from_buffers(pa.binary(), len(first), [None, pa.py_buffer(offsets), pa.py_buffer(low)])
-        yield pa.RecordBatch.from_arrays([pa.array(block[first]), payload], ["block", "cells"])
+        return pa.RecordBatch.from_arrays([pa.array(block[first]), payload], ["block", "cells"])
 
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total: dict[int, np.ndarray] = {}
+        """Sum the sketches; rows come sorted by block, so one block is held at a time."""
+        now, total = None, np.zeros(per_block, np.uint16)
         for batch in batches:
             for block, cells in zip(batch["block"].to_pylist(), batch["cells"]):
+                if block != now:
+                    if now is not None:
+                        yield maps(now, total)
+                    now, total = block, np.zeros(per_block, np.uint16)
                 more = np.bincount(np.frombuffer(cells.as_buffer(), np.uint16), minlength=per_block)
-                mine = total.setdefault(block, np.zeros(per_block, np.uint16))
-                np.minimum(mine + more, FREQUENT, out=mine, casting="unsafe")
-        if total:
-            pack = lambda x: np.packbits(x, bitorder="little").tobytes()
-            maps = [[pack(x >= 2) for x in total.values()]]
-            maps.append([pack((x >= FREQUENT).reshape(-1, COARSE).any(axis=1)) for x in total.values()])
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(list(total), pa.int32()), *(pa.array(x, pa.binary()) for x in maps)],
-                ["block", "repeated", "frequent"],
-            )
+                np.minimum(total + more, FREQUENT, out=total, casting="unsafe")
+        if now is not None:
+            yield maps(now, total)
+
+    def maps(block: int, total: np.ndarray) -> pa.RecordBatch:
+        often = (total >= FREQUENT).reshape(-1, COARSE).any(axis=1)
+        packed = [pa.array([np.packbits(x, bitorder="little").tobytes()], pa.binary()) for x in (total >= 2, often)]
+        return pa.RecordBatch.from_arrays([pa.array([block], pa.int32()), *packed], ["block", "repeated", "frequent"])
 
     merged = (
-        df.mapInArrow(count, "block int, cells binary").repartition("block")
+        df.mapInArrow(count, "block int, cells binary").repartition("block").sortWithinPartitions("block")
         .mapInArrow(merge, "block int, repeated binary, frequent binary")
     )
     found = Cells(np.zeros((1 << bits) // 8, np.uint8), np.zeros((1 << bits) // 8 // COARSE, np.uint8))
