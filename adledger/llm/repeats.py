@@ -23,6 +23,7 @@ BLOCK_BITS = 16
 DEFAULT_BITS = 28
 FREQUENT = 4096  # a group of fewer rows is handled by one task
 HELD = 1 << 23  # fingerprints that a task gathers before it passes their sketch on
+AT_ONCE = 256  # packed blocks in one batch
 COARSE = 16  # cells that share one bit of the frequent map
 
 
@@ -59,31 +60,37 @@ def repeated_cells(
         return pa.RecordBatch.from_arrays([pa.array(block[first]), payload], ["block", "cells"])
 
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Sum the sketches; rows come sorted by block, so one block is held at a time."""
-        now, total = None, np.zeros(per_block, np.uint16)
+        """Sum the sketches; rows come sorted by block, so only one is held unpacked."""
+        now, total, done = None, np.zeros(per_block, np.uint16), []
         for batch in batches:
             for block, cells in zip(batch["block"].to_pylist(), batch["cells"]):
                 if block != now:
                     if now is not None:
-                        yield maps(now, total)
+                        done.append(maps(now, total))
+                    if len(done) == AT_ONCE:
+                        yield table(done)
+                        done = []
                     now, total = block, np.zeros(per_block, np.uint16)
                 more = np.bincount(np.frombuffer(cells.as_buffer(), np.uint16), minlength=per_block)
                 np.minimum(total + more, FREQUENT, out=total, casting="unsafe")
         if now is not None:
-            yield maps(now, total)
+            yield table([*done, maps(now, total)])
 
-    def maps(block: int, total: np.ndarray) -> pa.RecordBatch:
+    def maps(block: int, total: np.ndarray) -> tuple[int, bytes, bytes]:
         often = (total >= FREQUENT).reshape(-1, COARSE).any(axis=1)
-        packed = [pa.array([np.packbits(x, bitorder="little").tobytes()], pa.binary()) for x in (total >= 2, often)]
-        return pa.RecordBatch.from_arrays([pa.array([block], pa.int32()), *packed], ["block", "repeated", "frequent"])
+        return block, *(np.packbits(x, bitorder="little").tobytes() for x in (total >= 2, often))
+
+    def table(done: list[tuple[int, bytes, bytes]]) -> pa.RecordBatch:
+        columns = [pa.array(x, kind) for x, kind in zip(zip(*done), (pa.int32(), pa.binary(), pa.binary()))]
+        return pa.RecordBatch.from_arrays(columns, ["block", "repeated", "frequent"])
 
     merged = (
         df.mapInArrow(count, "block int, cells binary").repartition("block").sortWithinPartitions("block")
         .mapInArrow(merge, "block int, repeated binary, frequent binary")
     )
     found = Cells(np.zeros((1 << bits) // 8, np.uint8), np.zeros((1 << bits) // 8 // COARSE, np.uint8))
-    table = merged.toArrow()  # at most as large as the maps; all blocks are merged side by side
-    for block, *maps in zip(*(table[name] for name in table.column_names)):
+    rows = merged.toArrow()  # at most as large as the maps; all blocks are merged side by side
+    for block, *maps in zip(*(rows[name] for name in rows.column_names)):
         for whole, part in zip(found, maps):
             part, at = np.frombuffer(part.as_buffer(), np.uint8), block.as_py()
             whole[at * len(part) : (at + 1) * len(part)] = part
