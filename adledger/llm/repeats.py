@@ -90,8 +90,8 @@ def repeated_cells(
     )
     found = Cells(np.zeros((1 << bits) // 8, np.uint8), np.zeros((1 << bits) // 8 // COARSE, np.uint8))
     rows = merged.toArrow()  # at most as large as the maps; all blocks are merged side by side
-    for block, *maps in zip(*(rows[name] for name in rows.column_names)):
-        for whole, part in zip(found, maps):
+    for block, *parts in zip(*(rows[name] for name in rows.column_names)):
+        for whole, part in zip(found, parts):
             part, at = np.frombuffer(part.as_buffer(), np.uint8), block.as_py()
             whole[at * len(part) : (at + 1) * len(part)] = part
     return df.sparkSession.sparkContext.broadcast(found)
