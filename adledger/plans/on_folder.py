@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 
 from adledger.functions.metrics import lookback_bounds
 from adledger.operators import (
-    gaps, merge, pull_modes, quality, reports, responses as resp, restatements, roster as rost, sketches, trends, versions,
+    creatives, gaps, merge, pull_modes, quality, reports, responses as resp, restatements, roster as rost, sketches,
+    trends, versions,
 )
 from adledger.plans import lookback, named_tables, sync
 from adledger.schema import DEFAULT_SOURCE
@@ -456,6 +457,14 @@ def campaign_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     return versions.campaign_versions(history(spark, data_dir))
 
 
+def fact_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return versions.fact_versions(responses(spark, data_dir))
+
+
+def creative_test(spark: SparkSession, data_dir: str) -> DataFrame:
+    return creatives.creative_test(history(spark, data_dir))
+
+
 def refetch_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     return gaps.refetch_plan(responses(spark, data_dir))
 
