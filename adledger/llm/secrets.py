@@ -3,11 +3,17 @@
 Two character Markov models are learned from labelled strings, one of random strings and one of ordinary
 identifiers. A long string of key characters is a secret if the first explains it better by a margin of
 the log-likelihood ratio.
+
+Secrets found by pattern are too few and too alike to learn from: most are hexadecimal. Long strings beside
+them may be secrets themselves. So ``labelled_strings`` writes both samples: identifiers from the words of the
+texts by the usual naming conventions, and random strings in several alphabets.
 """
 
 from __future__ import annotations
 
+import hashlib
 import re
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -21,13 +27,33 @@ ASSIGN = re.compile(
 ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 HEX = re.compile(r"[0-9a-f]{16,}")
 CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{16,}")
+THREE_WORDS = re.compile(r"([A-Za-z]+)[^A-Za-z]+([A-Za-z]+)[^A-Za-z]+([A-Za-z]+)")
 KINDS = ("assign", "access", "hex", "random")
 ALPHABET = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_.=-"
 MARGIN = 10.0  # natural log of the odds that a string must reach
+EVEN = 0.05  # share of evenly spread characters in both models, so that no single rare pair decides
+RANDOM_ALPHABETS = (
+    ALPHABET[:62],
+    ALPHABET[:64],
+    ALPHABET[:62] + "_-",
+    ALPHABET[26:62],
+    ALPHABET[:26] + "234567",
+    "0123456789ABCDEF",
+)
+CONVENTIONS = (
+    lambda a, b, c, n: f"{a}_{b}_{c}".lower(),
+    lambda a, b, c, n: f"{a}{b.capitalize()}{c.capitalize()}",
+    lambda a, b, c, n: f"{a}_{b}_{c}".upper(),
+    lambda a, b, c, n: f"/{a}/{b}/{c}{n % 10}",
+    lambda a, b, c, n: f"{a}-{b}-{c}-{n % 1000}".lower(),
+    lambda a, b, c, n: f"{a.capitalize()}{b.capitalize()}/{c.lower()}_v{n % 100}",
+    lambda a, b, c, n: f"{a}={b}+{c}----====____////++++{1900 + n % 200}-{n % 12 + 1:02}-{n % 28 + 1:02}",
+)
 
 _SYMBOL = np.full(128, len(ALPHABET))  # other characters, and the place before the first
 _SYMBOL[[ord(c) for c in ALPHABET]] = np.arange(len(ALPHABET))
 _SIZE = len(ALPHABET) + 1
+_SPELL = [bytes(ord(letters[k % len(letters)]) for k in range(256)) for letters in RANDOM_ALPHABETS]
 
 
 def known_secrets(text: str) -> list[tuple[int, int, str]]:
@@ -50,7 +76,7 @@ def train(samples: DataFrame) -> np.ndarray:
     """Log-likelihood ratio of every character transition, from all rows of (text, random).
 
     ``random`` is true for secrets and false for ordinary identifiers. Rows with a null are ignored, and
-    a label without rows counts as evenly spread characters.
+    a label without rows counts as evenly spread characters. ``EVEN`` of each model is an even spread.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -64,30 +90,41 @@ def train(samples: DataFrame) -> np.ndarray:
         yield pa.RecordBatch.from_arrays([pa.array(label), pa.array(pair), pa.array(total[label, pair])], ["label", "pair", "n"])
 
     rows = samples.select(F.col("text").cast("string"), F.col("random").cast("boolean")).dropna()
-    table = np.full((2, _SIZE * _SIZE), 0.5)
+    table = np.zeros((2, _SIZE * _SIZE))
     for label, pair, n in rows.mapInArrow(count, "label long, pair long, n long").groupBy("label", "pair").agg(F.sum("n")).collect():
         table[label, pair] += n
     table = table.reshape(2, _SIZE, _SIZE)
-    share = np.log(table / table.sum(axis=2, keepdims=True))
+    single = table.sum(axis=1, keepdims=True) + 0.5  # what follows a rare character follows the frequencies of all
+    table += 0.5 * _SIZE * single / single.sum(axis=2, keepdims=True)
+    share = np.log((1 - EVEN) * table / table.sum(axis=2, keepdims=True) + EVEN / _SIZE)
     return (share[1] - share[0]).ravel()
 
 
 def labelled_strings(docs: DataFrame) -> DataFrame:
-    """(text, random) from all texts: values of known secrets, and other long strings beside them."""
+    """(text, random) from all texts: an identifier from every three neighbouring words, and as many random strings.
+
+    Identifiers follow ``CONVENTIONS`` in turn. The random string beside one is as long, up to 64 characters: a
+    digest of the text and the place, written in one of ``RANDOM_ALPHABETS``, so a task that runs again gives the
+    same rows. Values of known secrets are random too. Null and empty texts give nothing.
+    """
 
     def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found: list[tuple[str, bool]] = []
+            random: list[str] = []
+            ordinary: list[str] = []
             for text in batch["text"].to_pylist():
                 text = text or ""
-                spans = known_secrets(text)
-                for start, end, kind in spans:
+                for start, end, kind in known_secrets(text):
                     value = text[start:end]
-                    found.append((ASSIGN.match(value)[1] if kind == "assign" else value, True))
-                found += [(m[0], False) for m in _others(text, spans)]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array([x[0] for x in found], pa.string()), pa.array([x[1] for x in found], pa.bool_())], ["text", "random"]
-            )
+                    random.append(ASSIGN.match(value)[1] if kind == "assign" else value)
+                seed = zlib.crc32(text.encode())
+                for k, words in enumerate(THREE_WORDS.findall(text)):
+                    digest = hashlib.sha512(b"%d:%d" % (seed, k)).digest()
+                    name = CONVENTIONS[k % len(CONVENTIONS)](*words, digest[0] * 256 + digest[1])
+                    ordinary.append(name)
+                    random.append(digest[: len(name)].translate(_SPELL[digest[2] % len(_SPELL)]).decode())
+            labels = np.arange(len(random) + len(ordinary)) < len(random)
+            yield pa.RecordBatch.from_arrays([pa.array(random + ordinary, pa.string()), pa.array(labels)], ["text", "random"])
 
     return docs.select(F.col("text").cast("string")).mapInArrow(label, "text string, random boolean")
 

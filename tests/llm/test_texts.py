@@ -1,5 +1,6 @@
 """Toxicity, mixing, secrets and pieces on small rows made up for the tests."""
 
+import hashlib
 import os
 import random
 import re
@@ -104,8 +105,99 @@ def test_secrets_found_by_pattern_and_model(frame):
     hits = secrets.find_secrets(frame([(i, random_string(rng, 24) if i % 2 else name()) for i in range(400)]), ratio).collect()
     assert np.mean([bool(r.spans) == bool(r.doc_id % 2) for r in hits]) > 0.97
     assert secrets.find_secrets(frame([]), secrets.train(samples.limit(0))).collect() == []
-    labels = {(r.text, r.random) for r in secrets.labelled_strings(frame([(1, f"token={'a' * 12} {'z' * 20}"), (2, None)])).collect()}
-    assert labels == {("a" * 12, True), ("z" * 20, False)}
+
+
+def test_labelled_strings_are_balanced_and_repeat(frame):
+    docs = frame([(1, "token=" + "a" * 12), (2, None), (3, ""), (4, "Read the next few lines, and stop")])
+    rows = sorted((r.random, r.text) for r in secrets.labelled_strings(docs).collect())
+    assert [x for random, x in rows if not random] == ["fewLinesAnd", "read_the_next"]
+    made = [x for random, x in rows if random and x != "a" * 12]
+    assert sorted(map(len, made)) == [11, 13] and len(rows) == 5
+    assert rows == sorted((r.random, r.text) for r in secrets.labelled_strings(docs.repartition(3)).collect())
+
+
+def test_models_learned_from_texts_tell_random_strings_from_names(corpus, frame):
+    ratio = secrets.train(secrets.labelled_strings(corpus[0]))
+    rng = random.Random(8)
+    letters = "abcdefghijklmnopqrstuvwxyz"
+    alphabets = {
+        "base58": "123456789ABCDEFGHJKLMNPQRSTUVWXYZabcdefghijkmnopqrstuvwxyz",
+        "base64": letters + letters.upper() + "0123456789+/",
+        "lower": letters + "0123456789",
+        "upper": letters.upper() + "0123456789",
+    }
+    made = [(name, size) for name in alphabets for size in (20, 32, 40) for _ in range(200)]
+    texts = ["see " + "".join(rng.choice(alphabets[name]) for _ in range(size)) + " there" for name, size in made]
+    found = Counter(made[r.doc_id] for r in secrets.find_secrets(frame(list(enumerate(texts))), ratio).collect() if r.spans)
+    assert all(found[case] >= 0.9 * 200 for case in set(made)), found
+    names = """
+        /usr/local/lib/python3 /var/log/nginx/access /home/user/projects/report src/main/java/com/example/App
+        customer_account_history getElementByIdentifier AbstractSingletonProxyFactoryBean MAX_CONNECTION_POOL_SIZE
+        content-security-policy 2024-01-01-backup-full internationalization org/apache/spark/sql/functions
+        application/x-www-form-urlencoded calculateMonthlyInterestRate DEFAULT_REQUEST_TIMEOUT_SECONDS
+        docs/getting-started/installation ==================== -------------------- training_batch_size_128
+    """.split()
+    hits = [names[r.doc_id] for r in secrets.find_secrets(frame(list(enumerate(names))), ratio).collect() if r.spans]
+    assert len(hits) <= 1, hits
+
+
+def spans_by_hand(text):
+    """Known secrets of a text by reading it character by character, without patterns."""
+    letters = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
+    digits = "0123456789"
+
+    def run(at, allowed):
+        end = at
+        while end < len(text) and text[end] in allowed:
+            end += 1
+        return end
+
+    def assigned(at):
+        small = "".join(c.lower() if c in letters else c for c in text[at : at + 8])
+        for word in ("password", "passwd", "secret", "token", "api_key", "apikey"):
+            if small.startswith(word):
+                to = at + len(word)
+                to = run(to + (text[to : to + 1] in ("'", '"')), " ")
+                if text[to : to + 1] in (":", "="):
+                    to = run(to + 1, " ")
+                    to += text[to : to + 1] in ("'", '"')
+                    end = run(to, letters + letters.lower() + digits + "+/_.=-")
+                    return end, end - to
+        return at, 0
+
+    def access(at):
+        end = run(at + 4, letters + digits) if text.startswith("AKIA", at) else at
+        return (end, end - at) if end > at + 4 else (at, 0)
+
+    def hexadecimal(at):
+        end = run(at, digits + "abcdef")
+        return end, end - at
+
+    found = []
+    for order, (kind, match, least) in enumerate([("assign", assigned, 12), ("access", access, 18), ("hex", hexadecimal, 16)]):
+        at = 0
+        while at < len(text):
+            end, size = match(at)
+            if size >= least:
+                found.append((at, order, f"{kind}:{at}:{end}"))
+            at = max(end, at + 1) if size else at + 1
+    return [x[2] for x in sorted(found)]
+
+
+def test_secrets_of_a_table_match_a_plain_reading(spark, frame, tmp_path):
+    rng = random.Random(12)
+    # parts of credentials made up for the test
+    parts = ["password", "PassWd", "secret", "token", "api_key", "APIKEY", "api-key", "'", '"', " ", "  ", ":", "=", "\n", "é", "\U0001f600",
+             "AKIA", "ABCDEFGH12345678", "0123456789abcdef", "abc", "f00d", "x.y-z/", "_", "Zebra9", "long words stay here"]
+    texts = ["".join(rng.choices(parts, k=rng.randrange(1, 30))) for _ in range(1500)] + [None, "", "token=" * 3000, "a" * 50000]
+    frame(list(enumerate(texts))).write.parquet(str(tmp_path / "documents.parquet"))
+    rows = {r.doc_id: r for r in secrets.document_secrets(spark, str(tmp_path)).collect()}
+    assert len(rows) == len(texts)
+    for i, text in enumerate(texts):
+        known = spans_by_hand(text or "")
+        assert [s for s in rows[i].spans.split(",") if s and not s.startswith("random")] == known, text
+        assert rows[i].base_sha256 == hashlib.sha256(",".join(known).encode()).hexdigest()
+        assert [rows[i][f"n_{k}"] for k in ("assign", "access", "hex")] == [sum(s.startswith(k) for s in known) for k in ("assign", "access", "hex")]
 
 
 def test_pieces_round_trip_and_repeat(frame):
