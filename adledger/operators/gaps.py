@@ -21,13 +21,17 @@ def asked_windows(responses: DataFrame) -> DataFrame:
 
 
 def refetch_plan(responses: DataFrame) -> DataFrame:
-    """Per advertiser, the date ranges that were asked for but that no response of any run answered.
+    """Per advertiser, the date ranges that were asked for but that no response of any run answered."""
+    return open_ranges(asked_windows(responses))
+
+
+def open_ranges(windows: DataFrame) -> DataFrame:
+    """The date ranges inside ``asked_windows`` that none of them answered.
 
     Windows are subtracted by their ends: each adds one at its first date and takes one away after its last,
     so running sums tell how many windows, and how many answered ones, cover the dates up to the next end. No
     window is spread over its dates.
     """
-    windows = asked_windows(responses)
     step = F.explode(
         F.array(
             F.struct(F.col("date_from").alias("date"), F.lit(1).alias("step")),

@@ -20,7 +20,7 @@ from adledger.operators import (
     creatives, gaps, merge, pull_modes, quality, reports, responses as resp, restatements, roster as rost, sketches,
     trends, versions,
 )
-from adledger.plans import lookback, named_tables, sync
+from adledger.plans import gap_filling, lookback, named_tables, sync
 from adledger.schema import DEFAULT_SOURCE
 from adledger.session import new_work_dir
 from adledger.sources import tables
@@ -356,6 +356,21 @@ def lookback_sync(spark: SparkSession, data_dir: str) -> DataFrame:
     return _with_changes(spark, others, history_path)
 
 
+def fill_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pull what no landed response answered and merge it; return history.
+
+    The second pull is answered from the landed responses for single advertisers.
+    """
+    work = new_work_dir(spark, "fill_gaps")
+    landed = responses(spark, data_dir)
+    history_path, others = open_history(spark, data_dir, work, _asked_window(landed))
+    gap_filling.fill_gaps(
+        spark, landed, lambda gaps: pulled(spark, data_dir, "pull_single"), f"{work}/ad_staging", history_path,
+        quarantine_path=f"{work}/quarantine", work_dir=f"{work}/work",
+    )
+    return _with_changes(spark, others, history_path)
+
+
 def http_sync_trigger(spark: SparkSession, data_dir: str) -> DataFrame:
     """One incremental sync of the next run, answered with its one-row summary, whatever goes wrong."""
 
