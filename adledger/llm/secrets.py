@@ -32,6 +32,7 @@ KINDS = ("assign", "access", "hex", "random")
 ALPHABET = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_.=-"
 MARGIN = 10.0  # natural log of the odds that a string must reach
 EVEN = 0.05  # share of evenly spread characters in both models, so that no single rare pair decides
+TRAINING_TEXTS = 20_000  # about so many texts give the labelled samples; the models have few parameters
 RANDOM_ALPHABETS = (
     ALPHABET[:62],
     ALPHABET[:64],
@@ -129,6 +130,12 @@ def labelled_strings(docs: DataFrame) -> DataFrame:
     return docs.select(F.col("text").cast("string")).mapInArrow(label, "text string, random boolean")
 
 
+def training_texts(docs: DataFrame, about: int = TRAINING_TEXTS) -> DataFrame:
+    """A sample of about so many rows, chosen by a hash of id and text; all rows if there are no more."""
+    rows = docs.count()
+    return docs if rows <= about else docs.where(F.pmod(F.xxhash64("doc_id", "text"), F.lit(rows)) < about)
+
+
 def _others(text: str, spans: list[tuple[int, int, str]]) -> list[re.Match]:
     """Candidate strings that touch no span."""
     found = list(CANDIDATE.finditer(text))
@@ -162,9 +169,12 @@ def find_secrets(docs: DataFrame, ratio: np.ndarray) -> DataFrame:
 
 
 def document_secrets(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Secrets of every document: counts by kind, a digest of those found by pattern, and all spans."""
+    """Secrets of every document: counts by kind, a digest of those found by pattern, and all spans.
+
+    Every text is scanned; only the models learn from a sample.
+    """
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
-    found = find_secrets(docs, train(labelled_strings(docs)))
+    found = find_secrets(docs, train(labelled_strings(training_texts(docs))))
     count = lambda kind: F.size(F.filter("spans", lambda s: s.kind == kind)).cast("long").alias(f"n_{kind}")
     listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start, s.end)), ",")
     base = F.filter("spans", lambda s: s.kind != "random")

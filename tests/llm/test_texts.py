@@ -116,8 +116,14 @@ def test_labelled_strings_are_balanced_and_repeat(frame):
     assert rows == sorted((r.random, r.text) for r in secrets.labelled_strings(docs.repartition(3)).collect())
 
 
+def test_training_texts_are_about_as_many_as_asked_for(frame):
+    docs = frame([(i, "the same text") for i in range(3000)] + [(None, None)])
+    assert secrets.training_texts(docs).count() == 3001
+    assert 400 < secrets.training_texts(docs, 500).count() < 600
+
+
 def test_models_learned_from_texts_tell_random_strings_from_names(corpus, frame):
-    ratio = secrets.train(secrets.labelled_strings(corpus[0]))
+    ratio = secrets.train(secrets.labelled_strings(secrets.training_texts(corpus[0])))
     rng = random.Random(8)
     letters = "abcdefghijklmnopqrstuvwxyz"
     alphabets = {
