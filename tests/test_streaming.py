@@ -17,8 +17,9 @@ import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
 
+from adledger.plans import on_folder
 from adledger.plans.on_folder import history
-from adledger.schema import INSIGHT_LANDING_SCHEMA
+from adledger.schema import FACT_SCHEMA, INSIGHT_LANDING_SCHEMA
 from adledger.sources import tables
 from adledger.streaming import streams
 from tests.conftest import assert_matches_sql, duck_for
@@ -110,3 +111,14 @@ def test_sync_stream_breaks_cross_batch_ties_by_request_id(spark, tmp_path, grea
     streams.sync_stream(spark, stream_in, hist, str(tmp_path / "ck"), str(tmp_path / "work"))
     got = tables.read_table(spark, hist).collect()
     assert [(r["ad_id"], r["clicks"], r["_loaded_at"]) for r in got] == [("a1", 2, at)]
+
+
+def test_latency_takes_a_long_backlog_in_few_micro_batches(spark, tmp_path, monkeypatch):
+    # Made-up responses of ten runs, and a history without rows.
+    day = dt.date(2024, 1, 2)
+    rows = [(f"r{run}", run, ["v1"], day, day, dt.datetime(2024, 1, 3, run), _tie_body(run)) for run in range(1, 11)]
+    spark.createDataFrame(rows, INSIGHT_LANDING_SCHEMA).write.parquet(str(tmp_path / "insight_responses.parquet"))
+    spark.createDataFrame([], FACT_SCHEMA).write.parquet(str(tmp_path / "ad_history.parquet"))
+    monkeypatch.setattr(on_folder, "BACKLOG_BATCHES", 2)
+    batches = on_folder.stream_latency(spark, str(tmp_path)).collect()
+    assert [(b["files"], b["responses"]) for b in batches] == [(5, 5), (5, 5)]
