@@ -91,6 +91,56 @@ def plan_upsert(target: DataFrame, source: DataFrame) -> DataFrame:
     )
 
 
+RUN = "run_id"
+REPLACED_BY = "replaced_by"
+COPIES = "copies"
+
+
+def first_conflict(target: DataFrame, source: DataFrame) -> int | None:
+    """The least run whose upsert would fail, when the runs in ``source`` are merged in ascending ``run_id`` order.
+
+    A run that repeats a key fails unless it is the one that brings the key in.
+    """
+    keys = target.where(_keyed()).select(*KEY, F.lit(TARGET).alias(SIDE), F.lit(None).cast("bigint").alias(RUN))
+    keys = keys.unionByName(source.where(_keyed()).select(*KEY, F.lit(SOURCE).alias(SIDE), F.col(RUN).cast("bigint")))
+    seen = F.struct(SIDE, RUN)
+    counted = keys.groupBy(*KEY, SIDE, RUN).count().withColumn("_first", F.min(seen).over(Window.partitionBy(*KEY)))
+    failing = (F.col(SIDE) == SOURCE) & (F.col("count") > 1) & (F.col("_first") < seen)
+    return counted.where(failing).agg(F.min(RUN)).first()[0]
+
+
+def plan_replay(target: DataFrame, source: DataFrame) -> DataFrame:
+    """Every version the target's rows take while the runs in ``source`` are merged in ascending ``run_id`` order.
+
+    Each run is merged by the upsert rules; none may conflict. A version is a fact row with the run that wrote it
+    (NULL: the target held it before), the run that replaced it (NULL: it stands after the last run), and how many
+    equal rows it stands for. So the target after run R is the versions written up to R and not replaced up to R.
+    """
+    both = _tagged(target.withColumn(RUN, F.lit(None).cast("bigint")), source, [RUN])
+    w, keyed, is_source = _window(), F.col(KEYED), F.col(SIDE) == SOURCE
+    later = w.orderBy(F.desc(RUN)).rangeBetween(Window.unboundedPreceding, -1)  # for a NULL run: all runs
+    scored = both.select(
+        "*",
+        F.min(RUN).over(later).alias("_next"),
+        F.min(RUN).over(w).alias("_first"),
+        F.count_if(~is_source).over(w).alias("_stored"),
+    ).withColumn("_brought", F.count_if(F.col(RUN) == F.col("_first")).over(w))
+    # A run that finds its key updates every row of it: those stored, or else those the key's first run inserted.
+    found = F.when(F.col("_stored") > 0, F.col("_stored")).when(F.col(RUN) > F.col("_first"), F.col("_brought"))
+    return scored.select(
+        *FACT_COLUMNS,
+        RUN,
+        F.when(keyed, F.col("_next")).alias(REPLACED_BY),
+        F.coalesce(F.when(keyed & is_source, found), F.lit(1)).cast("int").alias(COPIES),
+    )
+
+
+def standing(versions: DataFrame) -> DataFrame:
+    """The fact rows that stand after the last run of a planned replay."""
+    rows = versions.where(F.col(REPLACED_BY).isNull())
+    return rows.withColumn("_copy", F.explode(F.array_repeat(F.lit(1), F.col(COPIES)))).select(*FACT_COLUMNS)
+
+
 def plan_newest(target: DataFrame, source: DataFrame, order: list[str] | None = None) -> DataFrame:
     """The target after applying a one-row-per-key source under newest-wins.
 

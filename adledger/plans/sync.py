@@ -19,7 +19,16 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from adledger.operators.merge import CONFLICT, OUTCOME, UPSERT_HISTORY_SQL, plan_newest, plan_upsert
+from adledger.operators.merge import (
+    CONFLICT,
+    OUTCOME,
+    UPSERT_HISTORY_SQL,
+    first_conflict,
+    plan_newest,
+    plan_replay,
+    plan_upsert,
+    standing,
+)
 from adledger.operators.reports import coverage_profile, performance_summary
 from adledger.operators.responses import records
 from adledger.operators.restatements import CANDIDATES_CTE_SQL
@@ -364,6 +373,9 @@ class ReplayResult:
     message: str = ""
 
 
+REPLAY_STEPS = 8  # history is read and rewritten at most this often, however many runs there are
+
+
 def replay_runs(
     spark: SparkSession,
     responses: DataFrame,
@@ -371,16 +383,14 @@ def replay_runs(
     work_dir: str,
     source: str = DEFAULT_SOURCE,
 ) -> ReplayResult:
-    """Apply every landed run to history in ascending run_id order, one merge per run.
-
-    All runs are decoded once, into a side table partitioned by run_id; each
-    run's merge then reads only its own partition. Each run is stamped with
-    its greatest fetched_at as load instant. The progress log under
-    ``work_dir`` records the decode, and for each run when its merge is
-    written and when it is published, so a restarted replay re-publishes a
-    written merge or resumes at the next run, and never merges a run twice.
-    A run whose merge would fail stops the replay with history as after the
-    previous run.
+    """Apply every landed run to history in ascending run_id order, each by the upsert rules.
+
+    All runs are decoded once, into a side table. Consecutive runs are then merged in one step, which writes every
+    version that a run gave a history row (``plan_replay``), so history after each single run is kept under
+    ``work_dir``. Each run is stamped with its greatest fetched_at as load instant. The progress log records the
+    decode, and for each run when its merge is written and when it is published, so a restarted replay re-publishes
+    written merges or resumes at the next run, and never merges a run twice. A run whose merge would fail stops the
+    replay with history as after the previous run.
     """
     progress_path = f"{work_dir}/progress"
     parsed_path = f"{work_dir}/records"
@@ -388,45 +398,47 @@ def replay_runs(
     if table_exists(spark, progress_path):
         done = {(r["run_id"], r["step"]) for r in spark.read.schema(PROGRESS_SCHEMA).parquet(progress_path).collect()}
 
-    def mark(run: int, step: str) -> None:
-        append_rows(spark.createDataFrame([(run, step)], PROGRESS_SCHEMA), progress_path)
+    def mark(runs: list[int], step: str) -> None:
+        append_rows(spark.createDataFrame([(run, step) for run in runs], PROGRESS_SCHEMA).coalesce(1), progress_path)
 
     # One row per run: the run ids and their load instants.
-    stamps = {
-        r["run_id"]: r["at"]
-        for r in responses.groupBy("run_id").agg(F.max("fetched_at").alias("at")).collect()
-    }
+    stamps = responses.groupBy("run_id").agg(F.max("fetched_at").alias("_loaded_at")).collect()
+    loaded = F.broadcast(spark.createDataFrame(stamps, "run_id long, _loaded_at timestamp"))
     if (0, "decoded") not in done:
-        records(responses).write.mode("overwrite").partitionBy("run_id").parquet(parsed_path)
-        mark(0, "decoded")
-    parsed = spark.read.parquet(parsed_path)
-    valid = F.col("reason").isNull() & F.col("in_window")
-    applied: list[int] = []
-    for run in sorted(stamps):
-        if (run, "published") in done:
-            applied.append(run)
-            continue
-        side = f"{work_dir}/runs/{run}/merged"
-        if (run, "merged") not in done:
-            staged = stamp(parsed.where((F.col("run_id") == F.lit(run)) & valid), stamps[run], source)
-            if staged.isEmpty():
-                mark(run, "published")
-                applied.append(run)
-                continue
-            if not table_exists(spark, history_path):
-                history_bootstrap(staged, history_path)
-                mark(run, "published")
-                applied.append(run)
-                continue
-            try:
-                merge_to_side(spark, plan_upsert(_touched(spark, staged, history_path), staged), side, f"replay_{run}")
-            except MergeConflict as e:
-                mark(run, "failed")
-                return ReplayResult(applied, run, str(e))
-            mark(run, "merged")
-        publish(spark, side, history_path)
-        mark(run, "published")
-        applied.append(run)
+        staged = records(responses).where(F.col("reason").isNull() & F.col("in_window"))
+        staged.select("run_id", *FACT_DATA_COLUMNS, "advertiser_id", "advertiser_name").write.mode("overwrite").parquet(
+            parsed_path
+        )
+        mark([0], "decoded")
+    parsed = spark.read.parquet(parsed_path).join(loaded, "run_id").withColumn("_source", F.lit(source))
+
+    runs = sorted(r["run_id"] for r in stamps)
+    applied = [run for run in runs if (run, "published") in done]
+    written = [run for run in runs if (run, "merged") in done and (run, "published") not in done]
+    rest = [run for run in runs if not {(run, "merged"), (run, "published")} & done]
+    size = -(-len(runs) // REPLAY_STEPS)
+    steps = [written] if written else []
+    for step in steps + [rest[i : i + size] for i in range(0, len(rest), size)]:
+        side, failed = f"{work_dir}/runs/{step[0]}/merged", None
+        if step != written:
+            staged = parsed.where(F.col("run_id").between(step[0], step[-1]))
+            target = _touched(spark, staged, history_path)
+            failed = first_conflict(target, staged)
+            if failed is not None:
+                step = [run for run in step if run < failed]
+                staged = staged.where(F.col("run_id") < failed)
+            if step:
+                plan_replay(target, staged).write.mode("overwrite").parquet(side)
+                mark(step, "merged")
+        if step:
+            merged = standing(spark.read.parquet(side))
+            if not merged.isEmpty():
+                overwrite_dates(merged, history_path)
+            mark(step, "published")
+            applied += step
+        if failed is not None:
+            mark([failed], "failed")
+            return ReplayResult(applied, failed, f"run {failed} stages two or more rows for a history row")
     return ReplayResult(applied, None)
 
 
