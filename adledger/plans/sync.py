@@ -373,7 +373,7 @@ class ReplayResult:
     message: str = ""
 
 
-REPLAY_STEPS = 8  # history is read and rewritten at most this often, however many runs there are
+REPLAY_STEPS = 4  # history is read and rewritten at most this often, however many runs there are
 
 
 def replay_runs(
