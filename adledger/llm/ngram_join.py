@@ -95,21 +95,42 @@ def _signatures(docs: DataFrame, size: int, percent: int, rank: Broadcast) -> Da
     return docs.mapInArrow(sign, "doc_id long, n long, d1 long, d2 long, head array<long>, bits binary")
 
 
+def _bit_length(n: np.ndarray) -> np.ndarray:
+    return np.maximum(np.frexp(n)[1], 6)  # a bitmap fills at least one long
+
+
+def _bitmaps(key: np.ndarray, row: np.ndarray, length: np.ndarray) -> pa.ListArray:
+    """Per row, the parity bitmap of its set over 2**length cells."""
+    cells = np.left_shift(1, length.astype(np.int64))
+    begin = np.cumsum(cells) - cells
+    at = begin[row] + (mix(key + np.uint64(1)) & (cells - 1)[row].view(np.uint64)).astype(np.int64)
+    odd = np.bincount(at, minlength=int(cells.sum())) & 1
+    offsets = np.append(begin, cells.sum()) // 64
+    return pa.ListArray.from_arrays(pa.array(offsets.astype(np.int32)), pa.array(np.packbits(odd.astype(np.uint8)).view(np.int64)))
+
+
 def _fragment_sets(docs: DataFrame, size: int, rank: Broadcast, pivots: np.ndarray) -> DataFrame:
-    """(doc_id, fragment, keys): each set cut where the global order is cut."""
+    """(doc_id, fragment, keys): each set cut where the global order is cut.
+
+    From fragment ``FRAGMENTS`` on, keys is a parity bitmap of the whole set: of 2**k cells in fragment
+    FRAGMENTS + k. A set of n has those with the bit length of n and with one more as k.
+    """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids = batch["doc_id"].to_numpy(zero_copy_only=False)
             for chunk in chunks(batch["text"], lower=True):
                 key, row = _ordered_sets(chunk, size, rank.value)
+                own = ids[chunk.first : chunk.first + chunk.rows]
                 part = row * FRAGMENTS + np.searchsorted(pivots, (key >> np.uint64(32)).astype(np.int64), side="right")
                 used, at = np.unique(part, return_inverse=True)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(ids[used // FRAGMENTS + chunk.first]), pa.array((used % FRAGMENTS).astype(np.int32)),
-                     _lists(key, at, len(used))],
-                    ["doc_id", "fragment", "keys"],
-                )
+                tables = [(own[used // FRAGMENTS], used % FRAGMENTS, _lists(key, at, len(used)))]
+                length = _bit_length(np.bincount(row, minlength=chunk.rows))
+                tables += [(own, FRAGMENTS + k, _bitmaps(key, row, k)) for k in (length, length + 1)]
+                for doc, fragment, keys in tables:
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array(doc), pa.array(fragment.astype(np.int32)), keys], ["doc_id", "fragment", "keys"]
+                    )
 
     return docs.mapInArrow(cut, "doc_id long, fragment int, keys array<long>")
 
@@ -218,27 +239,29 @@ def _candidates(heads: DataFrame, percent: int, closest: bool) -> DataFrame:
 def _links(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs that reach the threshold: overlaps are counted fragment by fragment and summed.
 
-    The rarest fragment comes first. Most pairs that fail lack so much of it that no overlap in the others
-    could make up for it, and need no further fragment.
+    Bitmaps as long as the sets come first. They are small beside the sets, and where they differ too much,
+    the sets do as well. Few pairs below the threshold are left after that.
     """
-    rare, others = F.col("fragment") == 0, F.col("fragment") > 0
 
-    def side(name: str, which: F.Column) -> DataFrame:
-        return sets.where(which).select(F.col("doc_id").alias(name), "fragment", F.col("keys").alias(f"of_{name}"))
+    def side(name: str, of: DataFrame) -> DataFrame:
+        return of.select(F.col("doc_id").alias(name), "fragment", F.col("keys").alias(f"of_{name}"))
 
-    enough = lambda common: common * (100 + percent) >= percent * (F.col("na") + F.col("nb"))
-    size = lambda keys: F.when(F.col(keys).isNull(), 0).otherwise(F.size(keys))
-    begun = pairs.join(side("a", rare).drop("fragment"), "a", "left").join(side("b", rare).drop("fragment"), "b", "left")
-    begun = begun.withColumn("common", F.greatest(F.size(F.array_intersect("of_a", "of_b")), F.lit(0)))
-    most = F.col("common") + F.least(F.col("na") - size("of_a"), F.col("nb") - size("of_b"))
-    begun = stored(begun.where(enough(most)).select("a", "na", "b", "nb", "common"), "begun")
+    bitmaps = sets.where(F.col("fragment") >= FRAGMENTS)
+    length = F.greatest(F.length(F.bin(F.greatest("na", "nb"))), F.lit(6))
+    near = pairs.withColumn("fragment", FRAGMENTS + length)
+    near = near.join(side("a", bitmaps), ["a", "fragment"], "left").join(side("b", bitmaps), ["b", "fragment"], "left")
+    apart = F.aggregate(
+        F.zip_with("of_a", "of_b", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda total, x: total + x
+    )
+    close = apart * (100 + percent) <= (100 - percent) * (F.col("na") + F.col("nb"))
+    near = stored(near.where(F.coalesce(close, F.lit(True))).select("a", "na", "b", "nb"), "near")
 
-    ids = begun.select(F.explode(F.array("a", "b")).alias("doc_id"))
-    sets = sets.join(ids, "doc_id", "left_semi")  # most sets are no longer needed, and stay where they are
-    partial = begun.drop("common").join(side("a", others), "a").join(side("b", others), ["b", "fragment"])
-    partial = partial.select("a", "na", "b", "nb", F.size(F.array_intersect("of_a", "of_b")).alias("common"))
-    total = begun.union(partial).groupBy("a", "na", "b", "nb").agg(F.sum("common").alias("common"))
-    return total.where(enough(F.col("common"))).select("a", "b")
+    ids = near.select(F.explode(F.array("a", "b")).alias("doc_id"))
+    sets = sets.where(F.col("fragment") < FRAGMENTS).join(ids, "doc_id", "left_semi")  # most are no longer needed
+    common = near.join(side("a", sets), "a").join(side("b", sets), ["b", "fragment"])
+    common = common.select("a", "na", "b", "nb", F.size(F.array_intersect("of_a", "of_b")).alias("common"))
+    total = common.groupBy("a", "na", "b", "nb").agg(F.sum("common").alias("common"))
+    return total.where(F.col("common") * (100 + percent) >= percent * (F.col("na") + F.col("nb"))).select("a", "b")
 
 
 def similar_documents(docs: DataFrame, size: int = 4, percent: int = 85) -> DataFrame:
@@ -283,22 +306,28 @@ def similar_documents(docs: DataFrame, size: int = 4, percent: int = 85) -> Data
     )
     heads = heads.where("size(head) + size(common) > 0").join(classes.select(F.col("rep").alias("doc_id")), "doc_id", "left_semi")
     heads = stored(heads, "heads")
+    cells.unpersist()
 
     first = stored(_candidates(heads.withColumn("component", F.col("doc_id")), percent, closest=True), "pairs")
     open_ids = first.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    # One set per id, or overlaps would count repeatedly; only texts of repeated ids are moved for that.
-    again = signed.groupBy("doc_id").count().where("count > 1")
-    open_docs = docs.join(open_ids, "doc_id", "left_semi")
-    once = open_docs.join(again, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    once = once.union(open_docs.join(again, "doc_id", "left_anti"))
+    # Texts are too large to be moved for a join: each task picks those of open ids by a bitmap. The few
+    # that it picks by mistake are in no pair.
+    wanted = repeats.marked_ids(open_ids)
+    once = repeats.where_marked(docs.where("doc_id is not null"), wanted)
+    # One set per id, or overlaps would count repeatedly.
+    again = signed.groupBy("doc_id").count().where("doc_id is not null and count > 1")
+    if not again.isEmpty():
+        several = once.join(again, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+        once = several.union(once.join(again, "doc_id", "left_anti"))
     fragments = stored(_fragment_sets(once, size, rank, pivots), "fragments")
+    wanted.unpersist()
     linked = stored(_links(first, fragments, percent), "links")
     groups = components(linked).toDF("doc_id", "component")
 
     still = heads.join(open_ids, "doc_id", "left_semi").join(groups, "doc_id", "left")
     still = still.withColumn("component", F.coalesce("component", "doc_id"))
     rest = _candidates(still, percent, closest=False).join(first.select("a", "b"), ["a", "b"], "left_anti")
-    linked = linked.union(_links(rest, fragments, percent))
+    linked = groups.union(_links(rest, fragments, percent)).toDF("a", "b")  # the groups stand for their links
 
     groups = components(linked).toDF("rep", "component")
     members = signed.select("doc_id", F.col("n").alias("n_shingles"), "n", "d1", "d2").join(

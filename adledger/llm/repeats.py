@@ -19,8 +19,11 @@ import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 
+from adledger.llm.words import mix
+
 BLOCK_BITS = 16
 DEFAULT_BITS = 28
+MARK_BITS = 26
 FREQUENT = 4096  # a group of fewer rows is handled by one task
 HELD = 1 << 23  # fingerprints that a task gathers before it passes their sketch on
 AT_ONCE = 256  # packed blocks in one batch
@@ -146,3 +149,23 @@ def cell_counts(
     for block, cells in zip(table["block"].to_pylist(), table["cells"]):
         found[block * per_block : (block + 1) * per_block] = np.frombuffer(cells.as_buffer(), np.int64)
     return found
+
+
+def _id_keys(batch: pa.RecordBatch) -> np.ndarray:
+    return mix(batch["doc_id"].fill_null(0).to_numpy().view(np.uint64))
+
+
+def marked_ids(ids: DataFrame) -> Broadcast:
+    """``Cells`` that mark each doc_id of ``ids``, and few others; 8 MiB."""
+    twice = lambda batch: [np.repeat(_id_keys(batch), 2)]  # a key that is named twice counts as repeated
+    return repeated_cells(ids.select("doc_id"), twice, MARK_BITS)
+
+
+def where_marked(docs: DataFrame, marks: Broadcast, marked: bool = True) -> DataFrame:
+    """The rows of ``docs`` whose doc_id has a mark, or those without one. No row is moved for that."""
+
+    def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array(may_repeat(_id_keys(batch), marks.value) == marked))
+
+    return docs.mapInArrow(pick, docs.schema)

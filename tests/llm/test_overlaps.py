@@ -5,7 +5,9 @@ import re
 
 import pytest
 
+from adledger.llm import ngram_join
 from adledger.llm.ngram_join import similar_documents
+from adledger.llm.storage import stored
 from adledger.llm.substrings import remove_repeated_passages
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -74,6 +76,18 @@ def test_repeated_rows_do_not_add_to_an_overlap(frame):
     assert sorted(map(tuple, rows)) == [expected[0], *expected]
 
 
+def test_texts_of_candidates_are_not_exchanged(frame, monkeypatch):
+    plans = {}
+
+    def keep(df, purpose):
+        plans[purpose] = df._jdf.queryExecution().executedPlan().toString()
+        return stored(df, purpose)
+
+    monkeypatch.setattr(ngram_join, "stored", keep)
+    similar_documents(frame(list(enumerate(made_up_texts(4)))))
+    assert "Exchange" not in plans["fragments"]
+
+
 def brute_removal(texts, length=13):
     words = [WORD.findall(t or "") for t in texts]
     first = {}
