@@ -5,7 +5,10 @@ words as a window of a document with a smaller id; windows are judged on the inp
 
 A count-min sketch comes first, so that only windows that may repeat are shuffled. Equal windows hold
 equal 5-word runs, in particular the same smallest one by fingerprint. Its count is therefore at least
-the window's, and neighbouring windows share it, which leaves a fifth of the entries to count.
+the window's, and neighbouring windows share it, which leaves a fifth of the entries to count. Those neighbours
+also travel as one row, by the fingerprint that they share.
+
+Texts from which nothing goes are not moved; only the others meet the places of their repeated windows.
 """
 
 from __future__ import annotations
@@ -19,6 +22,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from adledger.llm import repeats
+from adledger.llm.storage import stored
 from adledger.llm.words import chunks, joined_words, run_fingerprints
 
 ANCHOR = 5
@@ -68,21 +72,34 @@ def remove_repeated_passages(docs: DataFrame, length: int = 13, sketch_bits: int
                 anchor = _anchors(words, first, length)
                 keep = repeats.may_repeat(anchor, cells.value)
                 keep &= repeats.may_be_frequent(anchor, cells.value) == frequent
-                row = chunk.row[first[keep]]
-                at = first[keep] - np.searchsorted(chunk.row, row)
+                first, anchor = first[keep], anchor[keep]
+                row = chunk.row[first]
+                at = first - np.searchsorted(chunk.row, row)
+                apart = (anchor[1:] != anchor[:-1]) | (row[1:] != row[:-1]) | (np.diff(at) != 1)
+                begin = np.flatnonzero(np.append(True, apart)[: len(at)])
+                codes = pa.ListArray.from_arrays(
+                    pa.array(np.append(begin, len(at)).astype(np.int32)), pa.array(code[keep].view(np.int64))
+                )
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(code[keep].view(np.int64)), pa.array(ids[row + chunk.first]), pa.array(at.astype(np.int32))],
-                    ["window", "doc_id", "at"],
+                    [pa.array((anchor[begin] >> np.uint64(32)).astype(np.uint32).view(np.int32)),
+                     pa.array(ids[row[begin] + chunk.first]), pa.array(at[begin].astype(np.int32)), codes],
+                    ["anchor", "doc_id", "begin", "windows"],
                 )
 
-    schema = "window long, doc_id long, at int"
+    schema = "anchor int, doc_id long, begin int, windows array<long>"
+    single = lambda rows: rows.select("anchor", "doc_id", "begin", F.posexplode("windows").alias("nth", "window")).select(
+        "anchor", "window", "doc_id", (F.col("begin") + F.col("nth")).alias("at")
+    )
     # Most windows stand in few documents: one exchange brings each group together.
-    few = known.mapInArrow(partial(windows, frequent=False), schema)
-    few = few.withColumn("owner", F.min("doc_id").over(Window.partitionBy("window")))
+    few = single(known.mapInArrow(partial(windows, frequent=False), schema).repartition("anchor"))
+    few = few.withColumn("owner", F.min("doc_id").over(Window.partitionBy("anchor", "window"))).drop("anchor")
     # A frequent one may stand in most documents: aggregate before the exchange, let a skewed join split.
-    many = known.mapInArrow(partial(windows, frequent=True), schema)
+    many = single(known.mapInArrow(partial(windows, frequent=True), schema)).drop("anchor")
     many = many.join(many.groupBy("window").agg(F.min("doc_id").alias("owner")), "window")
     covered = few.unionByName(many).where("owner < doc_id").groupBy("doc_id").agg(F.collect_set("at").alias("at"))
+    covered = stored(covered, "covered")
+    cells.unpersist()
+    touched = repeats.marked_ids(covered)
 
     def rewrite(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -104,7 +121,9 @@ def remove_repeated_passages(docs: DataFrame, length: int = 13, sketch_bits: int
                     ["doc_id", "n_words", "n_removed", "kept_text"],
                 )
 
-    return docs.join(covered, "doc_id", "left").mapInArrow(
+    whole, changed = (repeats.where_marked(docs, touched, marked) for marked in (False, True))
+    whole = whole.withColumn("at", F.lit(None).cast("array<int>"))
+    return whole.unionByName(changed.join(covered, "doc_id", "left")).mapInArrow(
         rewrite, "doc_id long, n_words long, n_removed long, kept_text string"
     )
 

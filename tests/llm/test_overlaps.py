@@ -115,3 +115,16 @@ def test_removal_of_odd_rows(frame):
     odd = frame([(None, text, 1), (2, text, 2), (2, text, 2), (1, text, None)], "doc_id long, text string, window int")
     rows = sorted(map(str, map(tuple, remove_repeated_passages(odd).collect())))
     assert rows == [f"(1, 20, 0, '{text}')", "(2, 20, 20, '')", "(2, 20, 20, '')", f"(None, 20, 0, '{text}')"]
+
+
+def test_only_texts_with_repeats_are_exchanged(frame):
+    """The texts that keep all their words reach the result without an exchange."""
+    plan = remove_repeated_passages(frame(list(enumerate(made_up_texts(3)))))._jdf.queryExecution().optimizedPlan()
+    union = next(node for node in _nodes(plan) if node.nodeName() == "Union")
+    assert [any(n.nodeName() == "Join" for n in _nodes(union.children().apply(i))) for i in (0, 1)] == [False, True]
+
+
+def _nodes(plan):
+    yield plan
+    for i in range(plan.children().size()):
+        yield from _nodes(plan.children().apply(i))
